@@ -59,21 +59,16 @@ def quantile_transform(df: DataFrame, train: DataFrame, cols: Sequence[str], n_q
     return df.withColumns(out)
 
 
-def extreme_columns(train: DataFrame, cols: Sequence[str], k: float = 5.0) -> DataFrame:
-    """One row per column: whether any training value lies beyond median +- k robust sd."""
-    rows = []
-    for c in cols:
-        q = train.agg(F.percentile(c, [0.05, 0.5, 0.95]).alias("q")).select(
-            F.col("q")[0].alias("p5"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
-        b = q.select(F.struct("p5", "p50", "p95")).scalar()
-        clipped = F.least(F.greatest(F.col(c), b["p5"]), b["p95"])
-        rstd = train.select(F.stddev_pop(clipped)).scalar()
-        rows.append(train.agg(F.lit(c).alias("variable"),
-                              F.coalesce(F.max((F.abs(F.col(c) - b["p50"]) > k * rstd).cast("int")), F.lit(0)).cast("boolean").alias("extreme")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+def extreme_columns(train: DataFrame, cols: Sequence[str], k: float = 5.0) -> list[str]:
+    """Columns with a training value beyond median +- k robust sd (sd of values clipped to p5..p95).
+
+    Two aggregate passes; the fitted bounds are a few numbers per column.
+    """
+    q = train.agg(*[F.percentile(c, [0.05, 0.5, 0.95]).alias(c) for c in cols]).first()
+    clipped = {c: F.least(F.greatest(F.col(c), F.lit(q[c][0])), F.lit(q[c][2])) for c in cols if q[c] is not None}
+    rstd = train.agg(*[F.stddev_pop(e).alias(c) for c, e in clipped.items()]).first()
+    flags = train.agg(*[F.max((F.abs(F.col(c) - F.lit(q[c][1])) > k * rstd[c]).cast("int")).alias(c) for c in clipped]).first()
+    return [c for c in clipped if flags[c] == 1]
 
 
 def pca_loadings(train: DataFrame, cols: Sequence[str], k: int) -> np.ndarray:

@@ -47,8 +47,7 @@ STANDARDIZE_SQL = with_ctes(WEATHER_DAILY_CTE, "s as (select " + ", ".join(
 def quantile_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Quantile-transform the drivers that have extreme training values; the others pass unchanged."""
     w, train = _split(spark, root)
-    flags = E.extreme_columns(train, DRIVERS)
-    extreme = [r.variable for r in flags.where("extreme").select("variable").collect()]
+    extreme = E.extreme_columns(train, DRIVERS)
     out = E.quantile_transform(w, train, extreme) if extreme else w
     return out.select("date", *DRIVERS, *[F.lit(c in extreme).alias(f"{c}_transformed") for c in DRIVERS])
 
