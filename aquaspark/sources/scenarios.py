@@ -42,17 +42,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def preamble(lines: DataFrame) -> DataFrame:
-    """(source_file, position 1..44, name) from the header lines."""
+    """(source_file, position 1..44, name) from the header lines (deduplicated; they are few)."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    return lines.where(F.col("line_no").between(PREAMBLE_FIRST, PREAMBLE_LAST)).select(
+    header = lines.where(F.col("line_no").between(PREAMBLE_FIRST, PREAMBLE_LAST)).dropDuplicates(["source_file", "line_no"])
+    return header.select(
         "source_file",
         (F.col("line_no") - (PREAMBLE_FIRST - 1)).cast("int").alias("position"),
         F.trim(F.substring_index(text, ",", 1)).alias("name"),
     )
 
 
-def file_layouts(header: DataFrame) -> DataFrame:
-    """One row per file: position of each driver column and the list of PCD (zone baseline) columns."""
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """One small row per file: position of each driver column and the PCD (zone baseline) columns."""
+    header = preamble(lines)
     driver_pos = [F.min(F.when(F.col("name") == h, F.col("position"))).alias(f"{k}_pos") for k, h in DRIVER_HEADERS.items()]
     pcd = F.collect_list(F.when(F.col("name").startswith("PCD_"), F.struct(
         scenario_column_to_plain(F.col("name")).alias("plain"), F.col("position").alias("position"))))
@@ -84,21 +86,8 @@ def classify_data_lines(lines: DataFrame) -> DataFrame:
 
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: data lines that cannot be read, one row per (source_file, line_no)."""
-    classified = classify_data_lines(distinct_lines(lines))
-    return classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line")
-
-
-def accepted_rows(lines: DataFrame) -> DataFrame:
-    """Accepted data lines collapsed to one row per (scenario, replicate, date).
-
-    Re-emitted copies of a line carry the same values; when a key appears more than once the
-    latest delivery (then the highest line number) is kept.
-    """
-    ok = classify_data_lines(distinct_lines(lines)).where(F.col("reason").isNull())
-    ok = ok.withColumn("scenario", scenario_name(F.col("source_file")))
-    latest = F.max_by(F.struct("source_file", "day_of_year", "year", "fields"), F.struct("received_at", "line_no"))
-    return ok.groupBy("scenario", "replicate", "date").agg(latest.alias("_v")).select(
-        "scenario", "replicate", "date", "_v.source_file", "_v.day_of_year", "_v.year", "_v.fields")
+    rejected = classify_data_lines(lines).where(F.col("reason").isNotNull())
+    return rejected.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "reason", "line")
 
 
 def value_at(position: Column) -> Column:
@@ -107,21 +96,40 @@ def value_at(position: Column) -> Column:
     return F.when((raw == "") | (F.lower(raw) == "nan"), F.lit(None).cast("double")).otherwise(raw.try_cast("double"))
 
 
-def scenario_days(lines: DataFrame) -> DataFrame:
-    """Typed daily rows per (scenario, replicate, date) with the six weather drivers."""
-    rows = accepted_rows(lines).join(file_layouts(preamble(distinct_lines(lines))), "source_file")
+def parsed_days(lines: DataFrame, cluster_by_series: bool = True) -> DataFrame:
+    """Accepted data lines as typed rows, one per (scenario, replicate, date).
+
+    Each file's small layout row is joined to its data lines (a broadcast when the layouts are
+    small); the driver values and a ``baselines`` map (zone plain name -> value) are read by
+    position. Re-emitted copies of a line carry the same values; when a key appears more than
+    once the latest delivery (then the highest line number) is kept. With ``cluster_by_series``
+    the rows are hash-partitioned by (scenario, replicate) before the de-duplication, so the
+    per-series windows downstream need no further exchange.
+    """
+    ok = classify_data_lines(lines).where(F.col("reason").isNull())
+    rows = ok.join(file_layouts(lines), "source_file")
     drivers = {}
     for k in DRIVER_HEADERS:
         v = value_at(F.col(f"{k}_pos"))
         drivers[k] = v / UNIT_DIVISORS[k] if k in UNIT_DIVISORS else v
-    return rows.select("scenario", F.col("replicate").cast("int"), "date", F.col("day_of_year").cast("int"),
-                       F.col("year").cast("int"), *[drivers[k].alias(k) for k in DRIVER_HEADERS])
+    baselines = F.map_from_entries(F.transform("pcd", lambda p: F.struct(p["plain"], value_at(p["position"]))))
+    typed = rows.select(scenario_name(F.col("source_file")).alias("scenario"), "replicate", "date", "day_of_year", "year",
+                        "received_at", "line_no", *[drivers[k].alias(k) for k in DRIVER_HEADERS], baselines.alias("baselines"))
+    if cluster_by_series:
+        typed = typed.repartition("scenario", "replicate")
+    payload = ["day_of_year", "year", *DRIVER_HEADERS, "baselines"]
+    latest = F.max_by(F.struct(*payload), F.struct("received_at", "line_no"))
+    return typed.groupBy("scenario", "replicate", "date").agg(latest.alias("_v")).select(
+        "scenario", "replicate", "date", *[F.col(f"_v.{c}").alias(c) for c in payload])
+
+
+def scenario_days(lines: DataFrame) -> DataFrame:
+    """Typed daily rows per (scenario, replicate, date) with the six weather drivers."""
+    return parsed_days(lines).select("scenario", F.col("replicate").cast("int"), "date", F.col("day_of_year").cast("int"),
+                                     F.col("year").cast("int"), *DRIVER_HEADERS)
 
 
 def scenario_baselines_long(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's baseline estimate per scenario day from the file's PCD columns, matched by exact name."""
-    rows = accepted_rows(lines).join(file_layouts(preamble(distinct_lines(lines))).select("source_file", "pcd"), "source_file")
-    long = rows.select("scenario", "replicate", "date", "fields", F.explode("pcd").alias("p"))
-    long = long.select("scenario", "replicate", "date", F.col("p.plain").alias("plain"),
-                       value_at(F.col("p.position")).alias("stat"))
+    long = parsed_days(lines).select("scenario", "replicate", "date", F.explode("baselines").alias("plain", "stat"))
     return long.join(zones.select("zone", "plain"), "plain").select("scenario", "replicate", "date", "zone", "stat")

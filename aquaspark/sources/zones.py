@@ -49,3 +49,23 @@ def monthly_factors_long(factors: DataFrame, zones: DataFrame) -> DataFrame:
     zone_cols = [c for c in factors.columns if c != "month"]
     out = unpivot_zone_columns(factors.withColumn("month", F.col("month").cast("int")), ["month"], zone_cols, "cm", zones)
     return out.select("zone", "month", F.col("cm").cast("double"))
+
+
+def zone_profiles(coef: DataFrame, factors_long: DataFrame) -> DataFrame:
+    """One row per zone with its spellings, response coefficients and its (month, factor) list."""
+    names_ = zone_names(coef)
+    coefs = zone_coefficients(coef)
+    months = factors_long.groupBy("zone").agg(F.sort_array(F.collect_list(F.struct("month", "cm"))).alias("cm_by_month"))
+    return names_.join(coefs, "zone").join(months, "zone", "left")
+
+
+def zone_array(profiles: DataFrame):
+    """The zone dimension as one sorted array column (a scalar subquery), for exploding onto daily rows."""
+    cols = [c for c in profiles.columns]
+    return profiles.select(F.sort_array(F.collect_list(F.struct(*cols)))).scalar()
+
+
+def factor_for_month(cm_by_month, month):
+    """Look up a zone's factor for ``month`` in its (month, factor) list."""
+    hit = F.filter(cm_by_month, lambda x: x["month"] == month)
+    return F.element_at(hit, 1)["cm"]
