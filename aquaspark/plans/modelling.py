@@ -120,19 +120,39 @@ LINEAR_FIT_BY_ZONE_SQL = _linear_fit_sql()
 FORECAST_TERMS = ["tmax", "sun", "pe", "kerburnrain", "aquifer"]
 
 
-def recent_forecast_linear(spark: SparkSession, root: str) -> DataFrame:
-    """Per zone least squares on observed days up to the cutoff, predicting every later weather day."""
+def recent_linear_models(spark: SparkSession, root: str) -> DataFrame:
+    """Per-zone least-squares models (intercept and coefficient array) on observed days up to the cutoff."""
     weather = ingest.observed_weather_daily(spark, root)
     demand = ingest.observed_demand_long(spark, root)
     train = demand.join(weather, "date").where(F.col("date") <= F.lit(TRAINING_END))
-    model = linear.fit_ols(train, ["zone"], FORECAST_TERMS, "demand")
-    later = ingest.observed_baseline_long(spark, root).select("zone", "date").where(F.col("date") > F.lit(TRAINING_END)).join(weather, "date")
+    return linear.fit_ols(train, ["zone"], FORECAST_TERMS, "demand").where(F.col("coef").isNotNull())
+
+
+def forecast_from_daily(daily_weather: DataFrame, zone_days: DataFrame, models: DataFrame) -> DataFrame:
+    """(zone, date, prediction) for every zone day after the cutoff with all model inputs present.
+
+    ``zone_days`` lists the (zone, date) pairs of the extract; weather joins on the date and the
+    model row (one small row per zone, broadcast) joins on exact zone equality.
+    """
+    later = daily_weather.where(F.col("date") > F.lit(TRAINING_END))
     for f in FORECAST_TERMS:
         later = later.where(F.col(f).isNotNull())
-    scored = later.join(model.where(F.col("coef").isNotNull()), "zone")
+    rows = zone_days.select("zone", "date").join(later, "date")
+    scored = rows.join(F.broadcast(models.select("zone", "intercept", "coef")), "zone")
     return scored.select("zone", "date", linear.linear_prediction(FORECAST_TERMS).alias("prediction"))
 
 
+def recent_forecast_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone least squares on observed days up to the cutoff, predicting every later weather day."""
+    return forecast_from_daily(ingest.observed_weather_daily(spark, root), ingest.observed_baseline_long(spark, root),
+                               recent_linear_models(spark, root))
+
+
+def forecast_wide(forecast: DataFrame, zones: list[str]) -> DataFrame:
+    """Date-by-zone table of predictions, zones as columns in the given order."""
+    return forecast.groupBy("date").pivot("zone", zones).agg(F.first("prediction")).orderBy("date")
+
+
 def observed_zone_features(spark: SparkSession, root: str) -> DataFrame:
     """Whole scoring-input job: the 36 inputs per zone for days after the cutoff, written partitioned by zone."""
     out = run_folder(spark, "observed_zone_features")
