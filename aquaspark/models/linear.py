@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql.functions import pandas_udf
 
 
@@ -43,19 +45,30 @@ def _solver(p: int, ridge: float):
 def fit_ols(df: DataFrame, keys: Sequence[str], features: Sequence[str], y: str, ridge: float = 0.0) -> DataFrame:
     """Per key: ``n_rows``, ``intercept`` and ``coef`` (array in feature order) on complete rows.
 
-    One aggregation computes means and population covariances (numerically stable, mergeable
-    across partitions); the p x p solve per key runs in a vectorised UDF on the aggregated rows.
-    Coefficients are NULL when a key has fewer than p + 1 rows.
+    Two aggregations: per-key means, then the mean of the centred cross products packed as one
+    vector per row and reduced by ``Summarizer`` (a JVM-side, mergeable aggregate, so partial sums
+    are combined map-side). Centring by the exact means keeps the moments accurate. The p x p
+    solve per key runs in a vectorised UDF on the aggregated rows. Coefficients are NULL when a
+    key has fewer than p + 1 rows.
     """
     feats = list(features)
     p = len(feats)
     complete = df.where(F.col(y).isNotNull())
     for f in feats:
         complete = complete.where(F.col(f).isNotNull())
-    cov = F.array(*[F.covar_pop(feats[i], feats[j]) for i, j in _pairs(p)])
-    cxy = F.array(*[F.covar_pop(f, y) for f in feats])
-    agg = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.array(*[F.avg(f) for f in feats]).alias("_mx"),
-                                      F.avg(y).alias("_my"), cov.alias("_cov"), cxy.alias("_cxy"))
+    complete = complete.select(*keys, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(feats)],
+                               F.col(y).cast("double").alias("_y"))
+    means = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), *[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(p)],
+                                        F.avg("_y").alias("_my"))
+    d = [F.col(f"_x{i}") - F.col(f"_m{i}") for i in range(p)]
+    dy = F.col("_y") - F.col("_my")
+    products = [d[i] * d[j] for i, j in _pairs(p)] + [di * dy for di in d]
+    centred = complete.join(means, list(keys)).select(*keys, array_to_vector(F.array(*products)).alias("_v"))
+    moments = centred.groupBy(*keys).agg(vector_to_array(Summarizer.mean(F.col("_v"))).alias("_mom"))
+    npair = len(_pairs(p))
+    agg = means.join(moments, list(keys)).select(
+        *keys, "n_rows", F.array(*[F.col(f"_m{i}") for i in range(p)]).alias("_mx"), "_my",
+        F.slice("_mom", 1, npair).alias("_cov"), F.slice("_mom", npair + 1, p).alias("_cxy"))
     solved = agg.withColumn("coef", _solver(p, ridge)("n_rows", "_cov", "_cxy"))
     dot = F.aggregate(F.zip_with("coef", "_mx", lambda b, m: b * m), F.lit(0.0), lambda a, v: a + v)
     return solved.select(*keys, "n_rows", F.when(F.col("coef").isNotNull(), F.col("_my") - dot).alias("intercept"), "coef")
