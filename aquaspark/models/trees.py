@@ -1,0 +1,84 @@
+"""Per-zone tree models with Spark MLlib, fitted for all zones from one training table.
+
+Zones are a small dimension (one row per zone in the coefficient table), and each zone's
+training set is bounded by its number of observed days. Every zone's model is an ordinary
+distributed MLlib fit over the rows of that zone; fits for different zones are submitted from a
+few threads at once, so the cluster works on several zones together. Scoring and metrics run as
+DataFrame transforms and aggregations, never on the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SEED = 42
+
+
+def random_forest(trees: int = 100, seed: int = SEED):
+    """Forest of trees grown to depth 20 (fully grown at the size of a zone's daily history), all features per split."""
+    return RandomForestRegressor(numTrees=trees, maxDepth=20, minInstancesPerNode=1, featureSubsetStrategy="all",
+                                 subsamplingRate=1.0, bootstrap=True, seed=seed, maxBins=64)
+
+
+def boosted_trees(depth: int, rounds: int = 100, step: float = 0.1, seed: int = SEED, min_rows: int = 1):
+    return GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=step, seed=seed, minInstancesPerNode=min_rows, maxBins=64)
+
+
+def linear_model():
+    return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal")
+
+
+# Learners available as MLlib estimators, by name; values build a fresh estimator.
+LEARNERS: dict[str, Callable[[], object]] = {
+    "linear": linear_model,
+    "random_forest": random_forest,
+    "boosted_depth3": lambda: boosted_trees(3),
+    "boosted_depth6_regularised": lambda: boosted_trees(6, min_rows=5),
+}
+
+
+def pipeline(estimator, features: Sequence[str], label: str = "demand") -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip")
+    estimator.setLabelCol(label).setFeaturesCol("features").setPredictionCol("prediction")
+    return Pipeline(stages=[assembler, estimator])
+
+
+def fit_by_zone(train: DataFrame, zones: Sequence[str], make_estimator: Callable[[], object], features: Sequence[str],
+                label: str = "demand", parallel: int = 2) -> dict[str, PipelineModel]:
+    """One fitted pipeline per zone on that zone's rows of ``train``."""
+    def fit(zone: str):
+        rows = train.where(F.col("zone") == zone)
+        return zone, pipeline(make_estimator(), features, label).fit(rows)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(pool.map(fit, zones))
+
+
+def predict_by_zone(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """Each zone's rows scored by that zone's model (rows are routed by exact zone equality)."""
+    parts = [m.transform(rows.where(F.col("zone") == z)).drop("features") for z, m in models.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def regression_metrics(scored: DataFrame, keys: Sequence[str], y: str = "demand", pred: str = "prediction") -> DataFrame:
+    """n, MSE, RMSE, MAE and R^2 = 1 - SSE / SST per key, in one aggregation."""
+    err = F.col(y) - F.col(pred)
+    agg = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
+                                    F.sum(err * err).alias("_sse"), (F.var_pop(y) * F.count(F.lit(1))).alias("_sst"))
+    return agg.select(*keys, "n_rows", "mse", F.sqrt("mse").alias("rmse"), "mae",
+                      F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
+
+
+def importances(models: dict[str, PipelineModel], features: Sequence[str], spark) -> DataFrame:
+    """(zone, feature, importance): impurity importances of each zone's forest, summing to 1 per zone."""
+    rows = [(z, f, float(v)) for z, m in models.items() for f, v in zip(features, m.stages[-1].featureImportances.toArray())]
+    return spark.createDataFrame(rows, "zone string, feature string, importance double")

@@ -177,3 +177,95 @@ def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
     rows = scenario_jobs.scenario_feature_frame(spark, root, numbered=False).join(pending, ["scenario", "zone"], "left_semi")
     scored = rows.join(model.where(F.col("coef").isNotNull()).select("zone", "intercept", "coef"), "zone")
     return scored.select("scenario", "replicate", "zone", "date", linear.linear_prediction(SCENARIO_MODEL_TERMS).alias("prediction"))
+
+
+def _history_panel(spark: SparkSession, root: str) -> DataFrame:
+    return features.zone_feature_table(spark, root).where(
+        F.col("date").between(F.lit(HISTORY_START), F.lit(TRAINING_END)) & F.col("demand").isNotNull())
+
+
+def prediction_power(spark: SparkSession, root: str, bins: int = 20, p: float = 0.8, seed: int = SEED) -> DataFrame:
+    """Single-feature predictive power in [0, 1] per zone and candidate feature.
+
+    Rows split 80/20 per zone, stratified by restriction level. On the training rows each
+    feature is cut at its approximate quantiles (up to ``bins`` bins) and each bin predicts the
+    mean demand of its training rows (the zone's training mean for an empty bin). Power is
+    ``max(0, 1 - SSE / SST)`` of those predictions on the test rows. All features are handled in
+    one unpivoted frame, keyed by (zone, feature), so the work is a few aggregations and joins.
+    """
+    panel = _history_panel(spark, root).withColumn("_stratum", F.coalesce(F.col("restriction_level"), F.lit(0)))
+    rows = stratified_split(panel, ["zone"], "_stratum", p, seed)
+    cols = list(feat.MODEL_FEATURES)
+    long = rows.select("zone", "date", "demand", "split", *[F.col(c).cast("double").alias(c) for c in cols]) \
+        .unpivot(["zone", "date", "demand", "split"], cols, "feature", "value").where(F.col("value").isNotNull())
+    probs = [i / bins for i in range(1, bins)]
+    train = long.where(F.col("split") == "train")
+    edges = train.groupBy("zone", "feature").agg(F.array_distinct(F.percentile_approx("value", probs, 10000)).alias("edges"),
+                                                 F.avg("demand").alias("train_mean"))
+    binned = long.join(edges, ["zone", "feature"]).withColumn("bin", F.size(F.filter("edges", lambda e: e < F.col("value"))))
+    means = binned.where(F.col("split") == "train").groupBy("zone", "feature", "bin").agg(F.avg("demand").alias("bin_mean"))
+    test = binned.where(F.col("split") == "test").join(means, ["zone", "feature", "bin"], "left") \
+        .withColumn("pred", F.coalesce("bin_mean", "train_mean"))
+    err = F.col("demand") - F.col("pred")
+    scored = test.groupBy("zone", "feature").agg(F.sum(err * err).alias("sse"), (F.var_pop("demand") * F.count(F.lit(1))).alias("sst"),
+                                                 F.count(F.lit(1)).alias("n_test"))
+    power = F.when(F.col("sst") > 0, F.greatest(F.lit(0.0), 1 - F.col("sse") / F.col("sst"))).otherwise(F.lit(0.0))
+    return scored.select("zone", "feature", power.alias("prediction_power"), "n_test")
+
+
+K_FOLDS = 5
+
+
+def fold_models(rows: DataFrame, keys: list[str], terms: list[str], y: str = "demand", k: int = K_FOLDS) -> DataFrame:
+    """One least-squares model per key and fold, each trained on the rows of the other folds.
+
+    Each row is repeated once for every fold model it trains (k - 1 copies), so all k x keys
+    models come out of one aggregation keyed by (keys, fold).
+    """
+    others = F.filter(F.array(*[F.lit(i) for i in range(1, k + 1)]), lambda f: f != F.col("fold"))
+    exploded = rows.withColumn("model_fold", F.explode(others))
+    models = linear.fit_ols(exploded, [*keys, "model_fold"], terms, y, ridge=1e-6)
+    return models.withColumnRenamed("model_fold", "fold").withColumn("weight", F.lit(1.0 / k)) \
+        .withColumn("features", F.array(*[F.lit(t) for t in terms]))
+
+
+def save_models(models: DataFrame, path: str) -> None:
+    """Write the model table (keys, fold, weight, feature order, intercept, coefficients) as Parquet."""
+    models.write.mode("overwrite").partitionBy("zone").parquet(path)
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def ensemble_prediction(models: DataFrame, rows: DataFrame, terms: list[str]) -> DataFrame:
+    """Weighted mean of the fold models' predictions per (zone, date); models join on exact zone."""
+    scored = rows.join(models.select("zone", "fold", "weight", "intercept", "coef"), "zone")
+    part = linear.linear_prediction(terms) * F.col("weight")
+    return scored.groupBy("zone", "date").agg((F.sum(part) / F.sum("weight")).alias("prediction"))
+
+
+def save_load_models(spark: SparkSession, root: str) -> DataFrame:
+    """Fit fold models per zone, persist them, reload them and score the test rows with both.
+
+    The fitted model table is cached (it is one small row per zone and fold) so the in-memory
+    predictions use exactly the numbers that were written.
+
+    Returns (zone, date, prediction, reloaded_prediction, identical) for every test row with
+    complete inputs; ``identical`` is true when the reloaded models give the same number.
+    """
+    terms = SCENARIO_MODEL_TERMS
+    panel = _history_panel(spark, root)
+    folds = assign_folds(spark, root).select("zone", "date", "fold")
+    models = fold_models(panel.join(folds, ["zone", "date"]), ["zone"], terms).cache()
+    models.count()
+    path = run_folder(spark, "zone-fold-models")
+    save_models(models, path)
+    reloaded = load_models(spark, path)
+    test = panel.join(split_stratified(spark, root).where(F.col("split") == "test").select("zone", "date"), ["zone", "date"])
+    for t in terms:
+        test = test.where(F.col(t).isNotNull())
+    fitted = ensemble_prediction(models, test, terms)
+    again = ensemble_prediction(reloaded, test, terms).withColumnRenamed("prediction", "reloaded_prediction")
+    both = fitted.join(again, ["zone", "date"], "full")
+    return both.withColumn("identical", F.coalesce(F.col("prediction") == F.col("reloaded_prediction"), F.lit(False)))

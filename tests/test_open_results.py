@@ -90,3 +90,31 @@ def test_scenario_quantiles_rank_error(spark, tables):
         assert r.value in values
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
     assert len(got) == 9 * days["scenario"].nunique()
+
+
+def test_prediction_power_bounds_and_brute_force(spark, tables):
+    got = modelling.prediction_power(spark, tables).toPandas()
+    assert got["prediction_power"].between(0, 1).all()
+    assert not got.duplicated(["zone", "feature"]).any()
+    # Brute force for one zone and feature: same split and bin edges, bin means and power in NumPy.
+    panel = modelling._history_panel(spark, tables).withColumn("_stratum", modelling.F.coalesce("restriction_level", modelling.F.lit(0)))
+    rows = modelling.stratified_split(panel, ["zone"], "_stratum", 0.8, modelling.SEED).select("zone", "demand", "split", "doy").toPandas()
+    zone = sorted(rows["zone"].unique())[0]
+    z = rows[(rows["zone"] == zone) & rows["doy"].notna()]
+    train, test = z[z["split"] == "train"], z[z["split"] == "test"]
+    probs = [q / 20 for q in range(1, 20)]
+    cut = spark.createDataFrame(train[["doy"]].astype(float)).agg(modelling.F.percentile_approx("doy", probs, 10000)).first()[0]
+    edges = np.unique(cut)
+    bin_of = lambda x: np.searchsorted(edges, x, "left")
+    means = train.groupby(bin_of(train["doy"].to_numpy(dtype=float)))["demand"].mean()
+    pred = np.array([means.get(b, train["demand"].mean()) for b in bin_of(test["doy"].to_numpy(dtype=float))])
+    y = test["demand"].to_numpy()
+    want = max(0.0, 1 - ((y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum())
+    have = got[(got["zone"] == zone) & (got["feature"] == "doy")]["prediction_power"].iloc[0]
+    # The quantile edges are approximate (a mergeable sketch), so bins may shift by one value.
+    assert abs(have - want) < 5e-3
+
+
+def test_saved_models_predict_identically(spark, tables):
+    out = modelling.save_load_models(spark, tables).toPandas()
+    assert len(out) > 0 and out["identical"].all()
