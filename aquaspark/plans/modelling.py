@@ -239,10 +239,21 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensemble_prediction(models: DataFrame, rows: DataFrame, terms: list[str]) -> DataFrame:
-    """Weighted mean of the fold models' predictions per (zone, date); models join on exact zone."""
-    scored = rows.join(models.select("zone", "fold", "weight", "intercept", "coef"), "zone")
-    part = linear.linear_prediction(terms) * F.col("weight")
-    return scored.groupBy("zone", "date").agg((F.sum(part) / F.sum("weight")).alias("prediction"))
+    """Weighted mean of the fold models' predictions per (zone, date).
+
+    The fold models of a zone are packed into one array (sorted by fold) and joined to the rows
+    on exact zone equality; the weighted sum runs over that array in fold order, so the result
+    is the same number on every run and the scoring rows are never multiplied by the folds.
+    """
+    packed = models.groupBy("zone").agg(F.sort_array(F.collect_list(F.struct("fold", "weight", "intercept", "coef"))).alias("_m"))
+    x = F.array(*[F.col(t).cast("double") for t in terms])
+
+    def one(m):
+        dot = F.aggregate(F.zip_with(m["coef"], x, lambda b, v: b * v), m["intercept"], lambda a, v: a + v)
+        return dot * m["weight"]
+    total = F.aggregate(F.transform("_m", one), F.lit(0.0), lambda a, v: a + v)
+    weights = F.aggregate(F.transform("_m", lambda m: m["weight"]), F.lit(0.0), lambda a, v: a + v)
+    return rows.join(F.broadcast(packed), "zone").select("zone", "date", (total / weights).alias("prediction"))
 
 
 def save_load_models(spark: SparkSession, root: str) -> DataFrame:
