@@ -280,3 +280,23 @@ def save_load_models(spark: SparkSession, root: str) -> DataFrame:
     again = ensemble_prediction(reloaded, test, terms).withColumnRenamed("prediction", "reloaded_prediction")
     both = fitted.join(again, ["zone", "date"], "full")
     return both.withColumn("identical", F.coalesce(F.col("prediction") == F.col("reloaded_prediction"), F.lit(False)))
+
+
+ANOMALY_FEATURES = ["aquifer", "pe", "tmax", "sun", "wvrain", "kerburnrain", "mean_demand"]
+
+
+def anomalous_rows(spark: SparkSession, root: str, trees: int = 100, sample_size: int = 256) -> DataFrame:
+    """Isolation-forest anomaly score per observed day; negative scores mark anomalies.
+
+    Each day is described by the weather drivers and the mean observed demand over zones; days
+    with any of them missing get no score.
+    """
+    from aquaspark.models import isolation
+
+    demand = ingest.observed_demand_long(spark, root).groupBy("date").agg(F.avg("demand").alias("mean_demand"))
+    days = ingest.observed_weather_daily(spark, root).join(demand, "date")
+    for c in ANOMALY_FEATURES:
+        days = days.where(F.col(c).isNotNull())
+    forest = isolation.fit(days, ANOMALY_FEATURES, "date", trees, sample_size)
+    scored = days.select("date", *ANOMALY_FEATURES).withColumn("score", isolation.score_column(forest, ANOMALY_FEATURES, sample_size))
+    return scored.select("date", "score", (F.col("score") < 0).alias("is_anomaly"))
