@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aquaspark.models import linear
+from aquaspark.models import isolation, linear
 from aquaspark.operators import features as feat
 from aquaspark.plans import features, ingest, scenario_jobs
 from aquaspark.plans.common import (BASELINE_LONG_CTE, DEMAND_LONG_CTE, RESTRICTIONS_CTE, TARGET_JOIN_CTE, WEATHER_DAILY_CTE,
@@ -291,8 +291,6 @@ def anomalous_rows(spark: SparkSession, root: str, trees: int = 100, sample_size
     Each day is described by the weather drivers and the mean observed demand over zones; days
     with any of them missing get no score.
     """
-    from aquaspark.models import isolation
-
     demand = ingest.observed_demand_long(spark, root).groupBy("date").agg(F.avg("demand").alias("mean_demand"))
     days = ingest.observed_weather_daily(spark, root).join(demand, "date")
     for c in ANOMALY_FEATURES:
