@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aquaspark.models import trees
+import pandas as pd
+
+from aquaspark.models import mlp, trees
 from aquaspark.operators import features as feat
 from aquaspark.plans import features, ingest, modelling
 from aquaspark.session import checkpoint
@@ -88,3 +90,29 @@ def rank_importances(imp: DataFrame, top_zone: int = 15, top_mean: int = 20) ->
 def importance_rankings(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 features per zone and the 20 features of highest mean importance across zones."""
     return rank_importances(feature_importance(spark, root, 100))
+
+
+def mlp_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone, a neural regressor (100 hidden units, at most 500 epochs, early stopping on a 10%
+    held-out share of the training rows) on the training split; RMSE, MAE and R^2 on train and test.
+
+    One grouped fit per zone: the zone's rows (a bounded daily history) form one group; training
+    uses the rows marked 'train' and every row of the group gets a prediction.
+    """
+    frame = training_frame(spark, root)
+    cols = list(feat.MODEL_FEATURES)
+    complete = frame
+    for c in cols:
+        complete = complete.where(F.col(c).isNotNull())
+    schema = "zone string, date date, split string, demand double, prediction double"
+
+    def fit_zone(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        x = pdf[cols].to_numpy(dtype=float)
+        is_train = (pdf["split"] == "train").to_numpy()
+        params = mlp.train(x[is_train], pdf["demand"].to_numpy(dtype=float)[is_train])
+        return pd.DataFrame({"zone": pdf["zone"], "date": pdf["date"], "split": pdf["split"],
+                             "demand": pdf["demand"].astype(float), "prediction": mlp.predict(params, x)})
+
+    scored = complete.select("zone", "date", "split", "demand", *cols).groupBy("zone").applyInPandas(fit_zone, schema)
+    return trees.regression_metrics(scored, ["zone", "split"]).withColumn("learner", F.lit("mlp"))
