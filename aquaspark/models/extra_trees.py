@@ -1,0 +1,69 @@
+"""Extremely randomised regression trees for grouped fits (one bounded training set per group).
+
+Each split draws one uniform threshold per feature between the node's minimum and maximum and
+keeps the feature whose split most reduces the squared error; trees grow until nodes are pure
+or hold one row, and use all training rows (no bootstrap).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def grow(x: np.ndarray, y: np.ndarray, rng: np.random.Generator):
+    """Arrays (feature, threshold, left, right, value) of one fully grown tree; leaves have feature -1."""
+    feature, threshold, left, right, value = [], [], [], [], []
+    stack = [(np.arange(len(y)), -1, 0)]
+    while stack:
+        idx, parent, side = stack.pop()
+        me = len(feature)
+        yy = y[idx]
+        feature.append(-1)
+        threshold.append(0.0)
+        left.append(-1)
+        right.append(-1)
+        value.append(float(yy.mean()))
+        if parent >= 0:
+            (left if side == 0 else right)[parent] = me
+        if len(idx) < 2 or np.all(yy == yy[0]):
+            continue
+        sub = x[idx]
+        lo, hi = sub.min(axis=0), sub.max(axis=0)
+        usable = np.flatnonzero(hi > lo)
+        if len(usable) == 0:
+            continue
+        thr = rng.uniform(lo[usable], hi[usable])
+        goes_left = sub[:, usable] < thr
+        n_left = goes_left.sum(axis=0)
+        n_right = len(idx) - n_left
+        s_left = yy @ goes_left
+        s_right = yy.sum() - s_left
+        ok = (n_left > 0) & (n_right > 0)
+        if not ok.any():
+            continue
+        gain = np.where(ok, s_left ** 2 / np.maximum(n_left, 1) + s_right ** 2 / np.maximum(n_right, 1), -np.inf)
+        best = int(np.argmax(gain))
+        feature[me], threshold[me] = int(usable[best]), float(thr[best])
+        mask = goes_left[:, best]
+        stack.append((idx[~mask], me, 1))
+        stack.append((idx[mask], me, 0))
+    return tuple(np.array(a) for a in (feature, threshold, left, right, value))
+
+
+def fit(x: np.ndarray, y: np.ndarray, trees: int = 100, seed: int = 42):
+    rng = np.random.default_rng(seed)
+    return [grow(x, y, rng) for _ in range(trees)]
+
+
+def predict(forest, x: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(x))
+    for feature, threshold, left, right, value in forest:
+        node = np.zeros(len(x), dtype=int)
+        active = feature[node] >= 0
+        while active.any():
+            cur = node[active]
+            go_left = x[active, feature[cur]] < threshold[cur]
+            node[active] = np.where(go_left, left[cur], right[cur])
+            active = feature[node] >= 0
+        total += value[node]
+    return total / len(forest)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import pandas as pd
 
-from aquaspark.models import mlp, trees
+from aquaspark.models import extra_trees, mlp, trees
 from aquaspark.operators import features as feat
 from aquaspark.plans import features, ingest, modelling
 from aquaspark.session import checkpoint
@@ -92,12 +92,11 @@ def importance_rankings(spark: SparkSession, root: str) -> DataFrame:
     return rank_importances(feature_importance(spark, root, 100))
 
 
-def mlp_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Per zone, a neural regressor (100 hidden units, at most 500 epochs, early stopping on a 10%
-    held-out share of the training rows) on the training split; RMSE, MAE and R^2 on train and test.
+def grouped_fit(spark: SparkSession, root: str, learner: str, train_fn, predict_fn) -> DataFrame:
+    """Per zone, fit ``train_fn`` on the training split and score every row; metrics per split.
 
-    One grouped fit per zone: the zone's rows (a bounded daily history) form one group; training
-    uses the rows marked 'train' and every row of the group gets a prediction.
+    One grouped fit per zone: the zone's rows (a bounded daily history) form one group, so zones
+    train in parallel across the cluster; the metrics are a Spark aggregation of the scored rows.
     """
     frame = training_frame(spark, root)
     cols = list(feat.MODEL_FEATURES)
@@ -110,9 +109,21 @@ def mlp_fit(spark: SparkSession, root: str) -> DataFrame:
         pdf = pdf.sort_values("date")
         x = pdf[cols].to_numpy(dtype=float)
         is_train = (pdf["split"] == "train").to_numpy()
-        params = mlp.train(x[is_train], pdf["demand"].to_numpy(dtype=float)[is_train])
+        model = train_fn(x[is_train], pdf["demand"].to_numpy(dtype=float)[is_train])
         return pd.DataFrame({"zone": pdf["zone"], "date": pdf["date"], "split": pdf["split"],
-                             "demand": pdf["demand"].astype(float), "prediction": mlp.predict(params, x)})
+                             "demand": pdf["demand"].astype(float), "prediction": predict_fn(model, x)})
 
     scored = complete.select("zone", "date", "split", "demand", *cols).groupBy("zone").applyInPandas(fit_zone, schema)
-    return trees.regression_metrics(scored, ["zone", "split"]).withColumn("learner", F.lit("mlp"))
+    return trees.regression_metrics(scored, ["zone", "split"]).withColumn("learner", F.lit(learner))
+
+
+def mlp_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone, a neural regressor (100 hidden units, at most 500 epochs, early stopping on a 10%
+    held-out share of the training rows) on the training split; RMSE, MAE and R^2 on train and test."""
+    return grouped_fit(spark, root, "mlp", mlp.train, mlp.predict)
+
+
+def extra_trees_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone, 100 extremely randomised trees (random thresholds, no bootstrap, fully grown) on the
+    training split; RMSE, MAE and R^2 on train and test."""
+    return grouped_fit(spark, root, "extra_trees", extra_trees.fit, extra_trees.predict)
