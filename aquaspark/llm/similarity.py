@@ -7,8 +7,8 @@ shingles are never read: a candidate's sorted shingles are probed by binary sear
 
 1. Equal shingle sets become one node. A first merge over each set's least hashes drops every
    node that can't have a partner, which leaves the join the near copies only.
-2. The short lists give each node one candidate per list, the list's hub. Verified links form
-   components, so a large group of copies costs links in proportion to its size, not its square.
+2. The short lists give each node one candidate per list, the list's hub: the set with the fewest
+   shingles of its own, as a text that others were copied from has. Verified links form components, so a large group of copies costs links in proportion to its size, not its square.
 3. Candidates that are still in different components are all verified, so no link is lost.
 """
 
@@ -24,6 +24,8 @@ from aquaspark.llm.staging import components, staged
 WORDS = 5
 #: Similarity in percent.
 PERCENT = 80
+#: Bits of the map of documents that may have a partner; what a task holds doesn't grow with the corpus.
+MAP_BITS = 1 << 23
 #: Words hashed at once.
 WINDOW_WORDS = 100_000
 
@@ -65,41 +67,57 @@ def least_shared(size, percent: int = PERCENT):
     return -(-size * percent // 100)
 
 
-def _sets(documents: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
-    """(doc_id, size, node, hashes): the set's own hash, and its shingles or only the least that the first merge needs."""
+def _sets(documents: DataFrame, words: int, percent: int, only: np.ndarray | None = None) -> DataFrame:
+    """(doc_id, size, node, hashes): the set's own hash, and the least shingles, which the first merge needs.
+
+    With ``only``, a map of doc_ids, the other documents are passed over and all shingles are given.
+    """
     def make(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
+                if only is not None:
+                    part = part.filter(pa.array(only[part.column(0).to_numpy(zero_copy_only=False).astype(np.int64) % MAP_BITS]))
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     held = shingles(text, words)
                     n = len(held)
                     node = int(((held * np.uint64(0x9FB21C651E98DF25)) ^ (held >> np.uint64(29))).sum(dtype=np.uint64)) ^ n
-                    some = held if whole else held[: n - least_shared(n, percent) + 1 + n // 20]
+                    some = held if only is not None else held[: n - least_shared(n, percent) + 1 + n // 20]
                     rows.append((doc, n, node - (1 << 64) if node >> 63 else node, some.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())), strict=True)], ["doc_id", "size", "node", "hashes"])
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                        zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())), strict=True)], ["doc_id", "size", "node", "hashes"])
 
     return documents.select("doc_id", "text").mapInArrow(make, "doc_id long, size int, node long, hashes array<long>")
 
 
-def _with_partners(sets: DataFrame) -> DataFrame:
-    """Nodes of which enough of the least hashes occur in another set too."""
-    lists = sets.select("node", "size", F.explode("hashes").alias("hash"))
-    shared = lists.groupBy("hash").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("hash")
-    return lists.join(shared, "hash").groupBy("node", "size").count().where("count >= 1 + floor(size / 20)").select("node")
+def _shared(sets: DataFrame) -> DataFrame:
+    """(hash, node, count) of each shingle that several nodes of ``sets(node, hashes)`` hold; counting and joining share one shuffle."""
+    lists = sets.select(F.explode("hashes").alias("hash"), "node").repartition("hash")
+    return lists.join(lists.groupBy("hash").count().where("count > 1"), "hash")
+
+
+def _document_map(documents: DataFrame) -> np.ndarray:
+    """Bit map of doc_ids modulo its size; built by Spark, at most MAP_BITS / 32 rows reach the driver."""
+    place = F.pmod("doc_id", F.lit(MAP_BITS))
+    words = documents.groupBy(F.floor(place / 32).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(doc_id, {MAP_BITS}) % 32 as int))")).alias("bits"))
+    held = np.zeros(MAP_BITS // 32, "<u4")
+    for word, bits in words.collect():
+        held[word] = bits
+    return np.unpackbits(held.view(np.uint8), bitorder="little").astype(bool)
 
 
 def _short_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(hash, node, size, most) of each set's rarest shingles; ``most``: the largest partner for which this one can be the first in common."""
-    every = sets.select("node", "size", F.explode("hashes").alias("hash"))
-    often = every.groupBy("hash").count().where("count > 1")
-    ranked = (every.join(often, "hash").groupBy("node", "size")
-                   .agg(F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("held"))
-                   .select("node", "size", F.size("held").alias("shared"), F.posexplode("held").alias("place", "x")))
+    """(hash, node, size, own, most) of each set's rarest shingles.
+
+    ``own`` counts the shingles that no other set has; ``most`` is the largest partner for which this shingle can be the first in common.
+    """
+    ranked = (_shared(sets).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("held"))
+              .join(sets.select("node", "size"), "node")
+              .select("node", "size", F.size("held").alias("shared"), F.posexplode("held").alias("place", "x")))
     # from this shingle on (place + 1 .. shared) the pair must share percent / (100 + percent) of both sizes
     most = F.floor((F.col("shared") - F.col("place")) * (100 + percent) / percent + 1e-9) - F.col("size")
-    return ranked.select(F.col("x.hash").alias("hash"), "node", "size", most.cast("int").alias("most")).where(F.col("most") * 100 >= F.col("size") * percent)
+    return ranked.select(F.col("x.hash").alias("hash"), "node", "size", (F.col("size") - F.col("shared")).alias("own"), most.cast("int").alias("most")).where(F.col("most") * 100 >= F.col("size") * percent)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,11 +136,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(similar("left", "right")).select("a", "b")
 
 
-def _candidates(one: DataFrame, other: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs from lists (hash, node, size, most) that could reach the similarity."""
+def _candidates(one: DataFrame, other: DataFrame, percent: int, differ: str = "node") -> DataFrame:
+    """Distinct pairs from lists (hash, node, size, most) that could reach the similarity and differ in a column."""
     x, y = one.alias("x"), other.alias("y")
     fits = F.expr(f"x.size <= y.most and y.size <= x.most and least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent}")
-    return (x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.node") != F.col("y.node")) & fits)
+    return (x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col(f"x.{differ}") != F.col(f"y.{differ}")) & fits)
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
@@ -133,16 +151,15 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     no link. Rows need a doc_id; rows that share one count as one document only where their texts are equal.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    least = staged(_sets(documents, words, percent, whole=False), "least-hashes")
-    nodes = least.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("hashes").alias("hashes"))
-    nodes = staged(nodes, "nodes")
-    near = staged(nodes.join(_with_partners(nodes), "node").select("doc_id", F.col("node").alias("near_node")), "near")
-    texts = documents.join(near, "doc_id")
-    sets = _sets(texts, words, percent, whole=True).join(near.select(F.col("near_node").alias("node")), "node", "left_semi")
+    least = staged(_sets(documents, words, percent), "least-hashes")
+    nodes = staged(least.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size")), "nodes")
+    shared = _shared(least.where("size > 0").groupBy("node").agg(F.first("hashes").alias("hashes"))).groupBy("node").count()
+    near = staged(shared.join(nodes, "node").where("count >= 1 + floor(size / 20)").select("node", "doc_id"), "near")
+    sets = _sets(documents, words, percent, _document_map(near)).join(near.select("node"), "node", "left_semi")
     sets = staged(sets.select("node", "size", "hashes").dropDuplicates(["node"]), "sets")
 
     lists = staged(_short_lists(sets, percent), "short-lists")
-    hubs = lists.groupBy("hash").agg(F.min(F.struct("node", "size", "most")).alias("hub")).select("hash", "hub.*")
+    hubs = lists.groupBy("hash").agg(F.min(F.struct("own", "node", "size", "most")).alias("hub")).select("hash", "hub.*")
     links = staged(_verified(_candidates(hubs, lists, percent), sets, percent), "hub-links")
 
     grouped = components(links).withColumnRenamed("component", "group")
@@ -150,10 +167,7 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     per_list = lists.groupBy("hash", "group").count().groupBy("hash").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
     apart = lists.join(per_list.where("groups > 1"), "hash")
     rest = apart.where(F.col("group") != F.col("main"))
-    left = _candidates(rest, apart, percent)
-    group_of = lists.select("node", "group").distinct()
-    left = (left.join(group_of.select(F.col("node").alias("a"), F.col("group").alias("group_a")), "a")
-                .join(group_of.select(F.col("node").alias("b"), F.col("group").alias("group_b")), "b").where("group_a != group_b").select("a", "b"))
+    left = _candidates(rest, apart, percent, differ="group")
     every = components(links.unionAll(_verified(left, sets, percent)))
 
     first = nodes.select("node", "doc_id").join(every, "node", "left").withColumn("component", F.coalesce("component", "node"))
