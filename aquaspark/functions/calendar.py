@@ -140,6 +140,7 @@ def holiday_dates(year) -> Column:
         _mondayised(anzac, y, 2014),
         _nth_monday(y, 6, 1),
         _matariki(y),
+        F.when(y == 2022, F.make_date(F.lit(2022), F.lit(9), F.lit(26))),  # one-off memorial day
         _nth_monday(y, 10, 4),
         christmas,
         F.date_add(christmas, 1),

@@ -24,11 +24,17 @@ KPSS_CRITICAL = [0.347, 0.463, 0.574, 0.739]
 KPSS_PVALUES = [0.10, 0.05, 0.025, 0.01]
 
 
+def deviation(value: str, keys: Sequence[str]):
+    """Distance from the series mean; exactly 0 throughout a constant series, whatever its mean rounds to."""
+    series = Window.partitionBy(*keys)
+    return F.when(F.min(value).over(series) == F.max(value).over(series), 0.0).otherwise(F.col(value) - F.avg(value).over(series))
+
+
 def autocovariances(df: DataFrame, keys: Sequence[str], value: str, max_lag: int, order: str = "date",
                     with_cumsum: bool = False) -> DataFrame:
     """Per key: ``n``, ``g`` = array of g_0..g_max_lag (NULL where k >= n), optionally sum of squared partial sums."""
     present = df.where(F.col(value).isNotNull())
-    e = F.col(value) - F.avg(value).over(Window.partitionBy(*keys))
+    e = deviation(value, keys)
     staged = present.withColumn("_e", e)
     w = series_window(keys, order)
     prods = {f"_p{k}": F.col("_e") * F.lag("_e", k).over(w) for k in range(max_lag + 1)}
@@ -113,7 +119,7 @@ def kpss(df: DataFrame, keys: Sequence[str], value: str, order: str = "date") ->
     max_n = present.groupBy(*keys).count().select(F.max("count")).first()[0] or 1
     m_max = max(1, int(math.floor(max_n ** (2.0 / 9.0))))
     w = series_window(keys, order)
-    staged = present.withColumn("_e", F.col(value) - F.avg(value).over(Window.partitionBy(*keys))).withColumns({
+    staged = present.withColumn("_e", deviation(value, keys)).withColumns({
         "_rn": F.row_number().over(w),
         "_s": F.sum("_e").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         **{f"_p{k}": F.col("_e") * F.lag("_e", k).over(w) for k in range(m_max + 1)},

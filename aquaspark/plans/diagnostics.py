@@ -144,9 +144,8 @@ def lag_recommendations(spark: SparkSession, root: str, nlags: int = 20, report:
     return out.select(
         "series", "variable", data_used.alias("data_used"),
         F.transform(first, lambda x: x["lag"]).alias("sig_pacf_lags"),
-        F.transform(first, lambda x: F.format_number(x["pacf"], 3)).alias("pacf_values"),
-        F.transform(F.filter("_s", lambda x: (F.abs(x["pacf"]) > 0.05) & (x["lag"] <= 3)), lambda x: x["lag"]).alias("recommended_lags"),
-        F.concat(F.lit("PACF sig + |PACF|>0.05 + lag<=3 ("), data_used, F.lit(")")).alias("reasoning"))
+        F.transform(first, lambda x: x["pacf"]).alias("pacf_values"),
+        F.transform(F.filter("_s", lambda x: (F.abs(x["pacf"]) > 0.05) & (x["lag"] <= 3)), lambda x: x["lag"]).alias("recommended_lags"))
 
 
 def weather_acf(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ DRIVER_HEADERS = {
     "kerburnrain": "KelburnRain",
 }
 UNIT_DIVISORS = {"aquifer": 5.0, "wvrain": 21.0}
-INTEGER = r"^[+-]?[0-9]{1,9}$"
+INTEGER = r"^[+-]?[0-9]+$"
 
 
 def scenario_name(source_file: Column) -> Column:
@@ -66,10 +66,10 @@ def classify_data_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), "\r$", "")
     fields = F.split(F.col("_text"), ",", -1)
     staged = lines.where(F.col("line_no") > PREAMBLE_LAST).withColumn("_text", text) \
-        .where(F.trim(F.col("_text")) != "").withColumn("fields", fields)
+        .where(F.col("_text").rlike(r"\S")).withColumn("fields", fields)
     head = [F.trim(F.element_at("fields", i)) for i in (1, 2, 3)]
-    ints_ok = head[0].rlike(INTEGER) & head[1].rlike(INTEGER) & head[2].rlike(INTEGER)
-    replicate, doy, year = (h.cast("int") for h in head)
+    replicate, doy, year = (F.when(h.rlike(INTEGER), h.try_cast("int")) for h in head)
+    ints_ok = replicate.isNotNull() & doy.isNotNull() & year.isNotNull()
     date = date_from_year_doy(year, doy)
     reason = (
         F.when(F.size("fields") != N_FIELDS, F.lit("field_count"))
