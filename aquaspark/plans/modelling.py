@@ -12,7 +12,7 @@ from aquaspark.operators import features as feat
 from aquaspark.plans import features, ingest, scenario_jobs
 from aquaspark.plans.common import (BASELINE_LONG_CTE, DEMAND_LONG_CTE, RESTRICTIONS_CTE, TARGET_JOIN_CTE, WEATHER_DAILY_CTE,
                                     ZONES_CTE, with_ctes)
-from aquaspark.session import run_folder
+from aquaspark.session import run_folder, written
 
 HISTORY_START = dt.date(2006, 1, 1)
 TRAINING_END = dt.date(2024, 8, 31)
@@ -168,15 +168,17 @@ def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """Score every not-yet-complete scenario, replicate and zone day with that zone's model.
 
     The per-zone model is least squares on the observed history over the scenario-available
-    inputs; rows are routed to models by exact zone equality (an equi-join on the zone), and the
-    prediction is a dot product evaluated in the JVM.
+    inputs. Each zone's model travels in the small zone array that the days are exploded over, so
+    no scenario row is shuffled by zone; the prediction is a dot product evaluated in the JVM.
     """
     hist = features.zone_feature_table(spark, root).where(F.col("date").between(F.lit(HISTORY_START), F.lit(TRAINING_END)))
     model = linear.fit_ols(hist, ["zone"], SCENARIO_MODEL_TERMS, "demand", ridge=1e-6)
-    pending = scenario_jobs.pair_states(spark, root).where(~F.col("complete")).select("scenario", "zone")
-    rows = scenario_jobs.scenario_feature_frame(spark, root, numbered=False).join(pending, ["scenario", "zone"], "left_semi")
-    scored = rows.join(model.where(F.col("coef").isNotNull()).select("zone", "intercept", "coef"), "zone")
-    return scored.select("scenario", "replicate", "zone", "date", linear.linear_prediction(SCENARIO_MODEL_TERMS).alias("prediction"))
+    model = written(model.where(F.col("coef").isNotNull()).select("zone", F.struct("intercept", "coef").alias("model")), "zone-models")
+    complete = scenario_jobs.pair_states(spark, root, scored_only=True).where("complete")
+    done = written(complete.groupBy("scenario").agg(F.collect_set("zone").alias("done_zones")), "done-zones")
+    rows = scenario_jobs.scenario_feature_frame(spark, root, numbered=False, models=model, done=done)
+    prediction = linear.linear_prediction(SCENARIO_MODEL_TERMS, "model.coef", "model.intercept")
+    return rows.select("scenario", "replicate", "zone", "date", prediction.alias("prediction"))
 
 
 def _history_panel(spark: SparkSession, root: str) -> DataFrame:

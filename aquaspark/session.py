@@ -54,6 +54,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df, job: str):
+    """``df`` written to the shared folder and read back.
+
+    It is computed once, and Spark knows its size, so a join sends it to every task only while it is
+    below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def checkpoint(df, spark: SparkSession | None = None, eager: bool = True):
     """Reliable checkpoint that cuts lineage into the shared folder."""
     shared_dir(spark or df.sparkSession)

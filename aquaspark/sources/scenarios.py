@@ -28,6 +28,9 @@ DRIVER_HEADERS = {
     "kerburnrain": "KelburnRain",
 }
 UNIT_DIVISORS = {"aquifer": 5.0, "wvrain": 21.0}
+# Layout rows (under 3 kB each) are sent to every task up to this many files; beyond it the join is salted.
+BROADCAST_FILES = 10_000
+FILE_SALTS = 32
 INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -61,6 +64,20 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     return header.groupBy("source_file").agg(*driver_pos, pcd.alias("pcd"))
 
 
+def join_layouts(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` with their file's layout; rows of files without a preamble are left out.
+
+    The files are counted first. Few layouts are broadcast, so data lines stay where they were read;
+    otherwise each file's lines are spread over several join keys, so that no task takes a large file alone.
+    """
+    layouts = file_layouts(lines)
+    in_preamble = F.col("line_no").between(PREAMBLE_FIRST, PREAMBLE_LAST)
+    if lines.where(in_preamble).select("source_file").distinct().count() <= BROADCAST_FILES:
+        return rows.join(F.broadcast(layouts), "source_file")
+    spread = layouts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FILE_SALTS - 1))))
+    return rows.withColumn("_salt", F.pmod("line_no", F.lit(FILE_SALTS)).cast("int")).join(spread, ["source_file", "_salt"]).drop("_salt")
+
+
 def classify_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their fields and a rejection ``reason`` (NULL when accepted); blank lines dropped."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
@@ -99,15 +116,14 @@ def value_at(position: Column) -> Column:
 def parsed_days(lines: DataFrame, cluster_by_series: bool = True) -> DataFrame:
     """Accepted data lines as typed rows, one per (scenario, replicate, date).
 
-    Each file's small layout row is joined to its data lines (a broadcast when the layouts are
-    small); the driver values and a ``baselines`` map (zone plain name -> value) are read by
+    Each file's small layout row is joined to its data lines; the driver values and a ``baselines`` map (zone plain name -> value) are read by
     position. Re-emitted copies of a line carry the same values; when a key appears more than
     once the latest delivery (then the highest line number) is kept. With ``cluster_by_series``
     the rows are hash-partitioned by (scenario, replicate) before the de-duplication, so the
     per-series windows downstream need no further exchange.
     """
     ok = classify_data_lines(lines).where(F.col("reason").isNull())
-    rows = ok.join(file_layouts(lines), "source_file")
+    rows = join_layouts(ok, lines)
     drivers = {}
     for k in DRIVER_HEADERS:
         v = value_at(F.col(f"{k}_pos"))
