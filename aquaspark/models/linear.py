@@ -18,38 +18,47 @@ def _pairs(p: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(p) for j in range(i, p)]
 
 
-def solve_centred(n: float, cov_upper, cxy, p: int, ridge: float = 0.0, rcond: float = 1e-10) -> np.ndarray | None:
-    """Minimum-norm solution of the centred normal equations (optionally ridge-regularised)."""
-    if n is None or n < p + 1:
-        return None
+def solve_centred(n: float, cov_upper, cxy, means, y_mean: float, ridge: float = 0.0, rcond: float = 1e-10) -> np.ndarray:
+    """Coefficients from centred moments, optionally ridge-regularised.
+
+    Where the rows leave directions open, plain least squares takes the solution of the least norm, its intercept included.
+    """
+    p = len(means)
     S = np.zeros((p, p))
     for (i, j), v in zip(_pairs(p), cov_upper):
         S[i, j] = S[j, i] = 0.0 if v is None else v
     c = np.array([0.0 if v is None else v for v in cxy])
     if ridge > 0:
         S = S + (ridge / n) * np.eye(p)
-    return np.linalg.pinv(S, rcond=rcond, hermitian=True) @ c
+    values, vectors = np.linalg.eigh(S)
+    known = values > rcond * values.max()
+    beta = vectors[:, known] @ ((vectors[:, known].T @ c) / values[known])
+    if ridge == 0 and not known.all():
+        free = vectors[:, ~known]
+        along = free.T @ means
+        beta = beta + free @ along * (y_mean - means @ beta) / (1 + along @ along)
+    return beta
 
 
-def _solver(p: int, ridge: float):
+def _solver(ridge: float, least_rows: int):
     @pandas_udf(T.ArrayType(T.DoubleType()))
-    def solve(n: pd.Series, cov: pd.Series, cxy: pd.Series) -> pd.Series:
+    def solve(n: pd.Series, cov: pd.Series, cxy: pd.Series, means: pd.Series, y_mean: pd.Series) -> pd.Series:
         out = []
-        for nv, cv, xv in zip(n, cov, cxy):
-            beta = solve_centred(nv, list(cv), list(xv), p, ridge)
-            out.append(None if beta is None else [float(b) for b in beta])
+        for nv, cv, xv, mv, yv in zip(n, cov, cxy, means, y_mean):
+            out.append(None if nv < least_rows else solve_centred(nv, cv, xv, np.asarray(mv, float), yv, ridge).tolist())
         return pd.Series(out)
     return solve
 
 
-def fit_ols(df: DataFrame, keys: Sequence[str], features: Sequence[str], y: str, ridge: float = 0.0) -> DataFrame:
+def fit_ols(df: DataFrame, keys: Sequence[str], features: Sequence[str], y: str, ridge: float = 0.0,
+            least_rows: int = 1) -> DataFrame:
     """Per key: ``n_rows``, ``intercept`` and ``coef`` (array in feature order) on complete rows.
 
     Two aggregations: per-key means, then the mean of the centred cross products packed as one
     vector per row and reduced by ``Summarizer`` (a JVM-side, mergeable aggregate, so partial sums
     are combined map-side). Centring by the exact means keeps the moments accurate. The p x p
     solve per key runs in a vectorised UDF on the aggregated rows. Coefficients are NULL when a
-    key has fewer than p + 1 rows.
+    key has fewer than ``least_rows`` rows.
     """
     feats = list(features)
     p = len(feats)
@@ -69,7 +78,7 @@ def fit_ols(df: DataFrame, keys: Sequence[str], features: Sequence[str], y: str,
     agg = means.join(moments, list(keys)).select(
         *keys, "n_rows", F.array(*[F.col(f"_m{i}") for i in range(p)]).alias("_mx"), "_my",
         F.slice("_mom", 1, npair).alias("_cov"), F.slice("_mom", npair + 1, p).alias("_cxy"))
-    solved = agg.withColumn("coef", _solver(p, ridge)("n_rows", "_cov", "_cxy"))
+    solved = agg.withColumn("coef", _solver(ridge, least_rows)("n_rows", "_cov", "_cxy", "_mx", "_my"))
     dot = F.aggregate(F.zip_with("coef", "_mx", lambda b, m: b * m), F.lit(0.0), lambda a, v: a + v)
     return solved.select(*keys, "n_rows", F.when(F.col("coef").isNotNull(), F.col("_my") - dot).alias("intercept"), "coef")
 

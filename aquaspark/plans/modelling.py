@@ -81,7 +81,7 @@ def linear_fit_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares coefficients per zone of demand on temperature, sunshine and evaporation."""
     rows = features.observed_target_join(spark, root).join(_weather_terms(spark, root), "date")
     rows = rows.where(F.col("date").between(F.lit(HISTORY_START), F.lit(TRAINING_END)))
-    model = linear.fit_ols(rows, ["zone"], LINEAR_TERMS, "demand")
+    model = linear.fit_ols(rows, ["zone"], LINEAR_TERMS, "demand", least_rows=len(LINEAR_TERMS) + 1)
     return linear.coefficient_rows(model, ["zone"], LINEAR_TERMS)
 
 

@@ -52,7 +52,7 @@ def test_recent_forecast_matches_numpy_least_squares(spark, tables):
     expected = []
     for zone in zones:
         rows = train[train["zone"] == zone]
-        if len(rows) < len(terms) + 1:
+        if rows.empty:
             continue
         x = np.column_stack([np.ones(len(rows)), rows[terms].to_numpy()])
         beta = np.linalg.lstsq(x, rows["demand"].to_numpy(), rcond=None)[0]
