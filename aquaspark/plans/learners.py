@@ -1,129 +1,75 @@
-"""Per-zone learner jobs on the observed zone panel: forests, boosted trees, benchmarks, importances."""
+"""Per-zone learner jobs on the observed zone panel: neural regressor, randomised trees and boosted trees."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from functools import partial
 
+import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aquaspark.models import extra_trees, mlp, trees
+from aquaspark.models import boosting, extra_trees, mlp
 from aquaspark.operators import features as feat
-from aquaspark.plans import features, ingest, modelling
+from aquaspark.operators.reports import regression_metrics
+from aquaspark.plans import features, modelling
 from aquaspark.session import checkpoint
 
 
 def training_frame(spark: SparkSession, root: str) -> DataFrame:
     """Zone days of the training period with demand, the model inputs and the stratified split.
 
-    The table is checkpointed to the shared folder: every zone's fit makes many passes over its
-    rows, and they should read the materialised table, not rerun the feature pipeline.
+    The table is checkpointed to the shared folder, so that fits that are repeated after a lost
+    executor read it and don't rerun the feature pipeline.
     """
     panel = features.zone_feature_table(spark, root).where(
         F.col("date").between(F.lit(modelling.HISTORY_START), F.lit(modelling.TRAINING_END)) & F.col("demand").isNotNull())
     split = modelling.split_stratified(spark, root).select("zone", "date", "split")
-    return checkpoint(panel.join(split, ["zone", "date"]).repartition("zone"))
-
-
-def zone_list(spark: SparkSession, root: str) -> list[str]:
-    """Zone display names (one per coefficient file: a small dimension)."""
-    return [r["zone"] for r in ingest.zones_of(spark, root).select("zone").orderBy("zone").collect()]
-
-
-def _fit_and_score(spark, root, learner: str, features_: list[str] | None = None):
-    frame = training_frame(spark, root)
-    cols = features_ or feat.MODEL_FEATURES
-    models = trees.fit_by_zone(frame.where(F.col("split") == "train"), zone_list(spark, root), trees.LEARNERS[learner], cols)
-    scored = trees.predict_by_zone(models, frame)
-    return models, scored
-
-
-def random_forest_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Per zone, a 100-tree forest on the training split; RMSE, MAE and R^2 on train and test."""
-    _, scored = _fit_and_score(spark, root, "random_forest")
-    return trees.regression_metrics(scored, ["zone", "split"]).withColumn("learner", F.lit("random_forest"))
-
-
-def boosted_trees_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Per zone, boosted-tree presets of 100 rounds (depth 3, and regularised depth 6); metrics per split."""
-    out = None
-    for name in ("boosted_depth3", "boosted_depth6_regularised"):
-        _, scored = _fit_and_score(spark, root, name)
-        m = trees.regression_metrics(scored, ["zone", "split"]).withColumn("learner", F.lit(name))
-        out = m if out is None else out.unionByName(m)
-    return out
+    return checkpoint(panel.join(split, ["zone", "date"]))
 
 
-def algorithm_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    """Test RMSE, MAE and R^2 per zone of every available learner on the stratified split."""
-    out = None
-    for name in trees.LEARNERS:
-        _, scored = _fit_and_score(spark, root, name)
-        m = trees.regression_metrics(scored.where(F.col("split") == "test"), ["zone"]).withColumn("learner", F.lit(name))
-        out = m if out is None else out.unionByName(m)
-    return out.select("zone", "learner", "n_rows", "rmse", "mae", "r2")
+def filled_inputs(rows: pd.DataFrame, cols: list[str]) -> np.ndarray:
+    """Inputs of ``rows`` in date order; a gap takes its split's previous value, at the start the next one, else 0."""
+    by_split = rows["split"]
+    values = rows[cols].astype(float)
+    return values.groupby(by_split).ffill().fillna(values.groupby(by_split).bfill()).fillna(0.0).to_numpy()
 
 
-def feature_importance(spark: SparkSession, root: str, trees_: int = 200) -> DataFrame:
-    """Impurity importance per zone and feature of a 200-tree forest on the training split (sums to 1)."""
-    frame = training_frame(spark, root).where(F.col("split") == "train")
-    models = trees.fit_by_zone(frame, zone_list(spark, root), lambda: trees.random_forest(trees_), feat.MODEL_FEATURES)
-    return trees.importances(models, feat.MODEL_FEATURES, spark)
+def grouped_fit(spark: SparkSession, root: str, learners: dict[str, tuple[Callable, Callable]]) -> DataFrame:
+    """RMSE, MAE and R^2 per zone, learner and split; each learner is a (fit, predict) pair.
 
-
-def rank_importances(imp: DataFrame, top_zone: int = 15, top_mean: int = 20) -> DataFrame:
-    """Per (zone, feature): rank in the zone, mean importance over zones, and membership of the two reports.
-
-    ``in_zone_top`` marks each zone's top features; ``in_matrix`` marks the features with the
-    highest mean importance, the columns of the zone-by-feature matrix.
+    Each zone and learner is a group of its own (a zone's daily history is bounded), so that fits
+    spread over the cluster; the metrics are a Spark aggregation of the scored rows.
     """
-    by_zone = Window.partitionBy("zone").orderBy(F.col("importance").desc(), "feature")
-    ranked = imp.withColumn("zone_rank", F.row_number().over(by_zone))
-    means = imp.groupBy("feature").agg(F.avg("importance").alias("mean_importance"))
-    means = means.withColumn("mean_rank", F.row_number().over(Window.orderBy(F.col("mean_importance").desc(), "feature")))
-    out = ranked.join(means, "feature").withColumns({"in_zone_top": F.col("zone_rank") <= top_zone,
-                                                     "in_matrix": F.col("mean_rank") <= top_mean})
-    return out.where("in_zone_top or in_matrix").select("zone", "feature", "importance", "zone_rank", "mean_importance",
-                                                          "mean_rank", "in_zone_top", "in_matrix")
-
-
-def importance_rankings(spark: SparkSession, root: str) -> DataFrame:
-    """Top 15 features per zone and the 20 features of highest mean importance across zones."""
-    return rank_importances(feature_importance(spark, root, 100))
-
-
-def grouped_fit(spark: SparkSession, root: str, learner: str, train_fn, predict_fn) -> DataFrame:
-    """Per zone, fit ``train_fn`` on the training split and score every row; metrics per split.
-
-    One grouped fit per zone: the zone's rows (a bounded daily history) form one group, so zones
-    train in parallel across the cluster; the metrics are a Spark aggregation of the scored rows.
-    """
-    frame = training_frame(spark, root)
     cols = list(feat.MODEL_FEATURES)
-    complete = frame
-    for c in cols:
-        complete = complete.where(F.col(c).isNotNull())
-    schema = "zone string, date date, split string, demand double, prediction double"
+    schema = "zone string, learner string, split string, demand double, prediction double"
 
-    def fit_zone(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        x = pdf[cols].to_numpy(dtype=float)
-        is_train = (pdf["split"] == "train").to_numpy()
-        model = train_fn(x[is_train], pdf["demand"].to_numpy(dtype=float)[is_train])
-        return pd.DataFrame({"zone": pdf["zone"], "date": pdf["date"], "split": pdf["split"],
-                             "demand": pdf["demand"].astype(float), "prediction": predict_fn(model, x)})
+    def fit_group(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date")
+        x, y, train = filled_inputs(rows, cols), rows["demand"].to_numpy(float), (rows["split"] == "train").to_numpy()
+        fit, predict = learners[rows["learner"].iloc[0]]
+        prediction = predict(fit(x[train], y[train]), x) if train.any() else np.nan
+        return rows[["zone", "learner", "split", "demand"]].assign(prediction=prediction)
 
-    scored = complete.select("zone", "date", "split", "demand", *cols).groupBy("zone").applyInPandas(fit_zone, schema)
-    return trees.regression_metrics(scored, ["zone", "split"]).withColumn("learner", F.lit(learner))
+    frame = training_frame(spark, root).select("zone", "date", "split", F.col("demand").cast("double").alias("demand"), *cols)
+    each = frame.withColumn("learner", F.explode(F.array(*[F.lit(name) for name in learners])))
+    scored = each.groupBy("zone", "learner").applyInPandas(fit_group, schema)
+    return regression_metrics(scored, ["zone", "learner", "split"], "demand", "prediction").withColumnRenamed("n", "n_rows")
 
 
 def mlp_fit(spark: SparkSession, root: str) -> DataFrame:
     """Per zone, a neural regressor (100 hidden units, at most 500 epochs, early stopping on a 10%
-    held-out share of the training rows) on the training split; RMSE, MAE and R^2 on train and test."""
-    return grouped_fit(spark, root, "mlp", mlp.train, mlp.predict)
+    held-out share of the training rows) on the training split."""
+    return grouped_fit(spark, root, {"mlp": (mlp.train, mlp.predict)})
 
 
 def extra_trees_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Per zone, 100 extremely randomised trees (random thresholds, no bootstrap, fully grown) on the
-    training split; RMSE, MAE and R^2 on train and test."""
-    return grouped_fit(spark, root, "extra_trees", extra_trees.fit, extra_trees.predict)
+    """Per zone, 100 extremely randomised trees (random thresholds, no bootstrap, fully grown) on the training split."""
+    return grouped_fit(spark, root, {"extra_trees": (extra_trees.fit, extra_trees.predict)})
+
+
+def boosted_trees_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone, 100 rounds of boosted trees by three presets: depth 3, depth 6 with an L2 penalty, and symmetric of depth 6."""
+    return grouped_fit(spark, root, {name: (partial(boosting.fit, preset=preset), boosting.predict)
+                                     for name, preset in boosting.PRESETS.items()})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aquaspark.models import isolation, linear
 from aquaspark.operators import features as feat
+from aquaspark.operators.encode import impute_with_indicator
 from aquaspark.plans import features, ingest, scenario_jobs
 from aquaspark.plans.common import (BASELINE_LONG_CTE, DEMAND_LONG_CTE, RESTRICTIONS_CTE, TARGET_JOIN_CTE, WEATHER_DAILY_CTE,
                                     ZONES_CTE, with_ctes)
@@ -290,13 +291,13 @@ ANOMALY_FEATURES = ["aquifer", "pe", "tmax", "sun", "wvrain", "kerburnrain", "me
 def anomalous_rows(spark: SparkSession, root: str, trees: int = 100, sample_size: int = 256) -> DataFrame:
     """Isolation-forest anomaly score per observed day; negative scores mark anomalies.
 
-    Each day is described by the weather drivers and the mean observed demand over zones; days
-    with any of them missing get no score.
+    Each day is described by the weather drivers and the mean observed demand over zones; a missing
+    measure takes its mean over all days, so every day gets a score.
     """
     demand = ingest.observed_demand_long(spark, root).groupBy("date").agg(F.avg("demand").alias("mean_demand"))
-    days = ingest.observed_weather_daily(spark, root).join(demand, "date")
-    for c in ANOMALY_FEATURES:
-        days = days.where(F.col(c).isNotNull())
+    days = written(ingest.observed_weather_daily(spark, root).join(demand, "date", "left"), "observed-days")
+    days = impute_with_indicator(days, days, ANOMALY_FEATURES)
+    days = written(days.select("date", *[F.coalesce(f"{c}_filled", F.lit(0.0)).alias(c) for c in ANOMALY_FEATURES]), "filled-days")
     forest = isolation.fit(days, ANOMALY_FEATURES, "date", trees, sample_size)
     scored = days.select("date", *ANOMALY_FEATURES).withColumn("score", isolation.score_column(forest, ANOMALY_FEATURES, sample_size))
     return scored.select("date", "score", (F.col("score") < 0).alias("is_anomaly"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from aquaspark.models import isolation
+from aquaspark.plans import ingest, modelling
 
 
 def test_far_rows_score_lowest(spark):
@@ -30,3 +31,8 @@ def test_average_path_values():
     assert isolation.average_path(1) == 0.0
     assert isolation.average_path(2) == 1.0
     assert abs(isolation.average_path(256) - (2 * (np.log(255) + np.euler_gamma) - 2 * 255 / 256)) < 1e-12
+
+
+def test_every_observed_day_is_scored(spark, tables):
+    scored = modelling.anomalous_rows(spark, tables, trees=5)
+    assert scored.where("score is not null").count() == ingest.observed_weather_daily(spark, tables).count()
