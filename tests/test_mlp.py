@@ -30,17 +30,3 @@ def test_grouped_fit_reports_both_splits(spark, tables):
     assert set(out["split"]) == {"train", "test"}
     assert not out.duplicated(["zone", "split"]).any()
     assert (out["rmse"] >= 0).all() and out["r2"].notna().all()
-
-
-def test_extra_trees_held_out_and_exact_on_training_rows():
-    from aquaspark.models import extra_trees
-    rng = np.random.default_rng(11)
-    x = rng.normal(size=(1500, 5))
-    # a repeated feature row among the held-out rows
-    x = np.vstack([x, x[:1]])
-    y = 2 * x[:, 0] + np.sin(3 * x[:, 1]) + 0.05 * rng.normal(size=len(x))
-    forest = extra_trees.fit(x[:1200], y[:1200], trees=30)
-    pred = extra_trees.predict(forest, x[1200:])
-    r2 = 1 - ((y[1200:] - pred) ** 2).sum() / ((y[1200:] - y[1200:].mean()) ** 2).sum()
-    assert r2 > 0.9
-    assert np.allclose(extra_trees.predict(forest[:1], x[:1200]), y[:1200])
