@@ -42,9 +42,10 @@ def grow(bins: np.ndarray, residual: np.ndarray, preset: Preset):
     """Levels of one tree and its leaf values; a node without a useful cut passes all rows to the left."""
     n, p = bins.shape
     tree, node, weights = [], np.zeros(n, np.int64), np.repeat(residual, p)
+    within = bins + np.arange(p) * BINS
     for level in range(preset.depth):
         shape = (1 << level, p, BINS)
-        place = ((node[:, None] * p + np.arange(p)) * BINS + bins).ravel()
+        place = (within + node[:, None] * (p * BINS)).ravel()
         total = np.bincount(place, weights, np.prod(shape)).reshape(shape).cumsum(2)
         count = np.bincount(place, minlength=np.prod(shape)).reshape(shape).cumsum(2)
 
