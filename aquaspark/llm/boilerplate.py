@@ -13,8 +13,6 @@ from aquaspark.llm.staging import staged
 
 #: A line on at least so many distinct sites is boilerplate.
 SITES = 10
-#: Shorter lines repeat by chance and stay.
-WORDS = 3
 #: Sketches of 2**12 registers err by 1.6 %; five times that is counted exactly.
 SKETCH_BITS = 12
 NEAR = 0.08
@@ -41,19 +39,19 @@ def spread_lines(marks: DataFrame, sites: int = SITES) -> DataFrame:
     return sketched.select("line", "first").join(sure.unionAll(exact), "line")
 
 
-def remove_boilerplate(documents: DataFrame, sites: int = SITES, words: int = WORDS) -> DataFrame:
+def remove_boilerplate(documents: DataFrame, sites: int = SITES) -> DataFrame:
     """All rows and columns of ``documents(doc_id, text, source, ...)`` with boilerplate lines taken out of ``text``, and ``removed_lines``.
 
-    Lines are compared without white space at their ends. Each boilerplate line stays where it comes
-    first (by doc_id), so the corpus keeps one copy. Rows without a source count as one site. Null
-    texts stay null; equal rows are treated alike.
+    Lines are compared without white space at their ends; blank lines stay. Each boilerplate line
+    stays where it comes first (by doc_id), so the corpus keeps one copy. Rows without a source count
+    as one site. Null texts stay null; equal rows are treated alike.
     """
     row = F.xxhash64("doc_id", "text")
     marks = documents.where("text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
         F.posexplode(_lines(F.col("text"))).alias("place", "words"))
     marks = (marks.withColumn("words", F.regexp_replace("words", r"^\s+|\s+$", ""))
-                  .where(F.size(F.split("words", r"\s+")) >= words)
+                  .where("words != ''")
                   .select("doc_id", "row", "site", "place", F.xxhash64("words").alias("line")))
     marks = staged(marks, "lines")
     gone = (marks.join(spread_lines(marks, sites), "line")
