@@ -16,6 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 #: (verdict, host and path). A rule holds for its host and all subdomains, where the path starts as the rule's.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+#: Words that tell a host of betting, advertising or adult pages, alone or between hyphens.
+HOST_WORDS = ("bet bets betting bookie bookies bookmaker bookmakers casinos gambling jackpot jackpots lotto poker roulette sportsbook wager wagers "
+              "ads adserver adservers adserving advert adverts adtracker adtracking clicktrack clicktracker popunder popunders "
+              "camgirl camgirls escorts hentai milf milfs nude nudes porn porno xxx").split()
+#: Words that tell it only as a whole label: ``track.`` counts clicks, but ``race-track.`` is a place.
+HOST_LABELS = "ad adult analytics clicks sex slots telemetry track tracking".split()
+
 #: Patterns that block what no site rule decides: (words that a match holds, pattern over host and path).
 BLOCK_PATTERNS = (
     (("cheap", "pills"), r"(^|[.-])cheap-pills[.-]"),
@@ -23,6 +30,8 @@ BLOCK_PATTERNS = (
     (("casino",), r"(^|[./-])casino([./-]|$)"),
     (("free", "download"), r"/free-download([/.-]|$)"),
     (("wp", "login"), r"/wp-login[.]php$"),
+    *(((word,), rf"^([^/]*[.-])?{word}([.:/-]|$)") for word in HOST_WORDS),
+    *(((word,), rf"^([^/]*[.])?{word}([.:/]|$)") for word in HOST_LABELS),
 )
 
 NO_WORD = r"[^a-z0-9]+"
