@@ -29,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take out lines that many sites share; documents of which nothing is left go."""
-    cleaned = remove_boilerplate(docs).where("removed_lines = 0 or text rlike '[^[:space:]]'")
+    cleaned = remove_boilerplate(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
