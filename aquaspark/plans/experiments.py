@@ -51,16 +51,13 @@ FOLDS = range(1, 6)
 STACKED = ("random_forest", "boosted_depth6_l2", "mlp")
 
 
-def ablation_metrics(frame: DataFrame, trees: int = 10) -> DataFrame:
-    """Test errors of every learner per zone and step; each step adds one more group of inputs.
-
-    The learners are refitted 28 times, so both forests have ``trees`` trees here.
-    """
+def ablation_metrics(frame: DataFrame) -> DataFrame:
+    """Test errors of every learner per zone and step; each step adds one more group of inputs."""
     fits, inputs = {}, []
     for group, cols in INPUT_GROUPS.items():
         inputs += cols
         fits[group] = Fit(LEARNERS, tuple(inputs))
-    scored = fit_predict(frame, fits, learner_table(trees)).where(F.col("split") == "test")
+    scored = fit_predict(frame, fits, learner_table()).where(F.col("split") == "test")
     metrics = regression_metrics(scored.withColumnRenamed("fit", "input_group"), ["zone", "input_group", "learner"], "demand", "prediction")
     groups = F.array(*[F.lit(g) for g in fits])
     sizes = F.array(*[F.lit(len(fit.inputs)) for fit in fits.values()])

@@ -61,6 +61,18 @@ def test_votes_need_both_errors_to_fall_and_more_than_half(spark):
     assert chosen == {"a": ["season", "aquifer", "wvrain", "kerburnrain"], "b": list(experiments.ALL_INPUTS)}
 
 
+def test_ablation_votes_with_full_forests(monkeypatch):
+    used = {}
+
+    def fit_predict(frame, fits, learners):
+        used.update(learners)
+        raise StopIteration  # the learners are known, no fit is needed
+    monkeypatch.setattr(experiments, "fit_predict", fit_predict)
+    with pytest.raises(StopIteration):
+        experiments.ablation_metrics(None)
+    assert [used[name][0].keywords["trees"] for name in ("random_forest", "extra_trees")] == [100, 100]
+
+
 def test_summary_takes_the_best_learner_and_its_gain(spark):
     scores = spark.createDataFrame([("a", "p", 2.0, 1.0, 0.5), ("a", "q", 3.0, 1.0, 0.4)], "zone string, learner string, rmse double, mae double, r2 double")
     ablation = votes(spark, [(1, "season", "p", 8.0, 4.0), (2, "rain", "p", 9.0, 4.0), (3, "storage", "p", 6.0, 4.0)])
