@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aquaspark.llm.staging import staged
+from aquaspark.llm.staging import free_name, staged
 
 #: A line on at least so many distinct sites is boilerplate.
 SITES = 10
@@ -27,7 +27,8 @@ def spread_lines(marks: DataFrame, sites: int = SITES) -> DataFrame:
 
     ``first`` is the line's least (doc_id, row, place).
     """
-    often = marks.groupBy("line").count().where(F.col("count") >= sites).select("line")
+    # written, so that the few shared lines are broadcast while they are small and no task gets all marks of a common one
+    often = staged(marks.groupBy("line").count().where(F.col("count") >= sites).select("line"), "frequent-lines")
     held = marks.join(often, "line")
     sketched = held.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("about"),
                                         F.min(F.struct("doc_id", "row", "place")).alias("first"))
@@ -44,7 +45,8 @@ def remove_boilerplate(documents: DataFrame, sites: int = SITES) -> DataFrame:
 
     Lines are compared without white space at their ends; blank lines stay. Each boilerplate line
     stays where it comes first (by doc_id), so the corpus keeps one copy. Rows without a source count
-    as one site. Null texts stay null; equal rows are treated alike.
+    as one site. Null texts stay null; equal rows are treated alike; an empty table gives an empty result.
+    A column named ``removed_lines`` is replaced.
     """
     row = F.xxhash64("doc_id", "text")
     marks = documents.where("text is not null").select(
@@ -54,16 +56,17 @@ def remove_boilerplate(documents: DataFrame, sites: int = SITES) -> DataFrame:
                   .where("words != ''")
                   .select("doc_id", "row", "site", "place", F.xxhash64("words").alias("line")))
     marks = staged(marks, "lines")
-    gone = (marks.join(spread_lines(marks, sites), "line")
+    gone_row, gone_places = free_name(documents, "gone_row"), free_name(documents, "gone_places")
+    gone = (marks.join(staged(spread_lines(marks, sites), "shared-lines"), "line")
                  .where(~F.struct("doc_id", "row", "place").eqNullSafe(F.col("first")))
-                 .groupBy("row").agg(F.collect_set("place").alias("gone_places")).withColumnRenamed("row", "gone_row"))
+                 .groupBy("row").agg(F.collect_set("place").alias(gone_places)).withColumnRenamed("row", gone_row))
     lines = _lines(F.col("text"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone_places")
-    return (documents.join(gone, row == F.col("gone_row"), "left")
-            .withColumn("removed_lines", F.coalesce(F.size("gone_places"), F.lit(0)))
-            .withColumn("text", F.when(F.col("gone_places").isNull(), F.col("text"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone_places)
+    return (documents.join(gone, row == F.col(gone_row), "left")
+            .withColumn("removed_lines", F.coalesce(F.size(gone_places), F.lit(0)))
+            .withColumn("text", F.when(F.col(gone_places).isNull(), F.col("text"))
                         .otherwise(F.array_join(F.transform(kept, lambda i: lines[i]), "\n")))
-            .drop("gone_row", "gone_places"))
+            .drop(gone_row, gone_places))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:

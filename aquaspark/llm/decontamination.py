@@ -20,8 +20,10 @@ Q = 12
 SEGMENT_BYTES = 120
 #: One edit is allowed for so many bytes of a segment.
 BYTES_PER_EDIT = 15
-#: Shorter items are too common to prove a leak and are never reported.
-LEAST_BYTES = 50
+#: Shorter items match without any edit only, and those shorter than a q-gram never.
+EDITED_BYTES = 50
+#: Pairs of equal q-grams listed at once; very repetitive text has many.
+PAIRS = 2_000_000
 #: Benchmark text held by a task at once; a larger benchmark is searched block by block.
 BLOCK_BYTES = 2_000_000
 #: Documents are searched in windows of this many bytes.
@@ -61,7 +63,7 @@ class Segments:
         out = cls([], [], [])
         for item, text in rows:
             data = plain(text)
-            if len(data) < LEAST_BYTES:
+            if len(data) < Q:
                 continue
             last = max(0, len(data) - size)
             for start in [*range(0, last, size // 2), last]:
@@ -72,7 +74,7 @@ class Segments:
 
     def index(self, q: int = Q) -> Segments:
         sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.minimum(sizes // BYTES_PER_EDIT, (sizes - q) // q)
+        self.edits = np.where(sizes < EDITED_BYTES, 0, np.minimum(sizes // BYTES_PER_EDIT, (sizes - q) // q))
         self.needed = sizes + 1 - q - q * self.edits
         codes = [gram_codes(t, q) for t in self.texts]
         every = np.concatenate(codes) if codes else np.zeros(0, "<u8")
@@ -104,6 +106,21 @@ def banded_edits(segment: bytes, region: bytes, most: int) -> tuple[int, int] |
     return int(cost[best]), min(len(region), len(segment) + best)
 
 
+def band_counts(at: np.ndarray, low: np.ndarray, often: np.ndarray, known: Segments) -> list[tuple[int, int]]:
+    """(segment and band, shared q-grams), most first, of the text's q-grams ``at`` with their postings from ``low`` on."""
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    parts = [0, *np.searchsorted(np.cumsum(often), np.arange(PAIRS, often.sum(), PAIRS), "right"), len(at)]
+    for a, b in zip(parts, parts[1:]):
+        some, times = at[a:b], often[a:b]
+        posting = np.repeat(low[a:b] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        segment, diagonal = known.segment[posting], np.repeat(some, times) - known.place[posting] + SEGMENT_BYTES
+        band = diagonal // (known.edits[segment] + 1)  # a band is two steps wide, so k edits can't leave every band
+        more, number = np.unique(np.concatenate([segment, segment]) * (1 << 32) + np.concatenate([band, band + 1]), return_counts=True)
+        keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, number]), len(keys)).astype(np.int64)
+    return sorted(zip(keys.tolist(), counts.tolist()), key=lambda x: -x[1])
+
+
 def leaks(data: bytes, known: Segments) -> dict[int | None, tuple[int, int, int]]:
     """(start, end, edits) in plain text for each benchmark item of which a segment lies in the document."""
     found: dict[int | None, tuple[int, int, int]] = {}
@@ -115,13 +132,7 @@ def leaks(data: bytes, known: Segments) -> dict[int | None, tuple[int, int, int]
         if not len(at):
             continue
         low, high = np.searchsorted(known.codes, codes[at]), np.searchsorted(known.codes, codes[at], "right")
-        often = high - low
-        posting = np.repeat(low - np.cumsum(often) + often, often) + np.arange(often.sum())
-        segment, diagonal = known.segment[posting], np.repeat(at, often) - known.place[posting] + SEGMENT_BYTES
-        step = known.edits[segment] + 1  # a band is two steps wide, so k edits can't leave every band
-        band = diagonal // step
-        bands = np.unique(np.concatenate([segment, segment]) * (1 << 32) + np.concatenate([band, band + 1]), return_counts=True)
-        for key, count in sorted(zip(*map(np.ndarray.tolist, bands)), key=lambda x: -x[1]):
+        for key, count in band_counts(at, low, high - low, known):
             n, band_at = key >> 32, key & 0xFFFFFFFF
             if count < known.needed[n]:
                 continue
@@ -140,7 +151,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, block_bytes: int
     """(doc_id, item_id, start, end, edits) for each benchmark item found in each row of ``documents(doc_id, text)``.
 
     Places are in the document's plain text (lower case, single spaces). Null and empty texts, and
-    items under 50 bytes, match nothing. Repeated documents or items each report theirs once per
+    items under 12 bytes, match nothing; items under 50 bytes match unchanged only. Repeated documents or items each report theirs once per
     document row; an empty benchmark gives no row. A benchmark above ``block_bytes`` is searched in
     blocks, so what a task holds is bounded.
     """

@@ -60,8 +60,12 @@ class Grid:
         aside = np.random.default_rng(11).normal(size=some.shape)
         aside -= (aside * some).sum(1)[:, None] * some
         aside /= np.maximum(1e-12, np.linalg.norm(aside, axis=1))[:, None]
-        partner = grid.own_cells(cosine * some + math.sqrt(1 - cosine**2) * aside)
-        rank = [order.index(cell) for order, cell in zip(grid.nearest(some, len(grid.halves[0]) * len(grid.halves[1])), partner, strict=True)]
+        partner = np.array(grid.own_cells(cosine * some + math.sqrt(1 - cosine**2) * aside))
+        a, b = grid.distances(some[:, :half], grid.halves[0]), np.sort(grid.distances(some[:, half:], grid.halves[1]))
+        width, rows = len(grid.halves[1]), np.arange(len(some))
+        reach = a[rows, partner // width] + grid.distances(some[:, half:], grid.halves[1])[rows, partner % width]
+        # the walk would pass all cells nearer than the partner's; counting them needs no walk
+        rank = [int(np.searchsorted(near, far - own).sum()) for near, far, own in zip(b, reach, a)]
         grid.visits = int(np.quantile(rank, recall, method="higher")) + 1
         return grid
 
@@ -125,6 +129,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float =
     Only vectors of the same non-null label and the same length are compared, by cosine in double
     precision. Null and zero vectors, and those with null or non-finite components, link with
     nothing. ``component_id`` is the least vec_id that links lead to. Rows need a vec_id of their own.
+    An empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)

@@ -24,7 +24,11 @@ RIDGE = 0.1
 BATCH = 256
 NO_LANGUAGE = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also matches some number signs, such as fractions
+
+
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
 
 
 def presence(text: str) -> np.ndarray:
@@ -90,15 +94,15 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel |
                 [np.packbits(presence(t)).tobytes() for t in batch.column(2).to_pylist()], pa.binary())], ["key", "lang", "held"])
 
     rows = sorted((r["key"], r["lang"], bytes(r["held"])) for r in drawn.select(
-        F.col("key").cast("string").alias("key"), "lang", "text").mapInArrow(places, "key string, lang string, held binary").collect())
+        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("key"), "lang", "text").mapInArrow(places, "key string, lang string, held binary").collect())
     if not rows:
         return None
     held = np.unpackbits(np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(bool)
     return LanguageModel.fit(held, [r[1] for r in rows])
 
 
-def predict_languages(texts: DataFrame, model: LanguageModel | None, kept: list[str]) -> DataFrame:
-    """The columns ``kept`` of every row of ``texts`` with (lang_pred, score), which come from its column ``text`` alone.
+def predict_languages(texts: DataFrame, model: LanguageModel | None, kept: list[str], names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``kept`` of every row of ``texts`` with its language and score (``names``), which come from its column ``text`` alone.
 
     A null text, or one without a letter, is ``und`` with score 0, as is every text when there is no model.
     """
@@ -106,18 +110,18 @@ def predict_languages(texts: DataFrame, model: LanguageModel | None, kept: list[
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 part = batch.slice(at, BATCH)
-                names, scores = np.full(part.num_rows, NO_LANGUAGE, object), np.zeros(part.num_rows)
-                some = [(i, t) for i, t in enumerate(part.column(len(kept)).to_pylist()) if t and model and _LETTER.search(t)]
+                found, scores = np.full(part.num_rows, NO_LANGUAGE, object), np.zeros(part.num_rows)
+                some = [(i, t) for i, t in enumerate(part.column(len(kept)).to_pylist()) if t and model and has_letter(t)]
                 if some:
                     made = model.scores(np.array([presence(t) for _, t in some]))
                     rows = [i for i, _ in some]
-                    names[rows] = np.array(model.languages, object)[made.argmax(1)]
+                    found[rows] = np.array(model.languages, object)[made.argmax(1)]
                     scores[rows] = np.clip((made.max(1) + 1) / 2, 0, 1)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(names, pa.string()), pa.array(scores)],
-                                                 [*kept, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found, pa.string()), pa.array(scores)],
+                                                 [*kept, *names])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.select(*kept).schema)
-    return texts.select(*kept, F.col("text").alias("text to judge")).mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return texts.select(*kept, F.col("text").alias("text to judge")).mapInArrow(predict, f"{schema}, `{names[0]}` string, `{names[1]}` double")
 
 
 def held_out(key) -> F.Column:
@@ -129,7 +133,8 @@ def identify_languages(documents: DataFrame) -> DataFrame:
     """(doc_id, held_out, lang_pred, score) for every row of ``documents(doc_id, text, lang)``.
 
     Learns from labelled rows that are not held out. Repeated rows each get theirs; a row without
-    doc_id is neither held out nor learned from.
+    doc_id is neither held out nor learned from. An empty table gives an empty result, and without
+    labelled rows every text is ``und``.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), "text", "lang")
     model = fit_languages(rows.where("not held_out and doc_id is not null").select(F.col("doc_id").alias("key"), "text", "lang"))

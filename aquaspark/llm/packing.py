@@ -15,7 +15,6 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -131,17 +130,17 @@ def pack_pieces(cut: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: i
     """Add (sequence_id, offset) to rows with a ``length`` of 1 to ``capacity``; equal rows are packed each on their own."""
     groups = max(1, math.ceil(cut.count() / group_pieces))
 
-    def pack(key, rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["length"].tolist()
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        sizes = rows["length"].to_pylist()
         sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
         for n, items in enumerate(local_search(best_fit(sizes, capacity), sizes, capacity)):
-            sequence[items] = (key[0] << 32) + n
+            sequence[items] = (key[0].as_py() << 32) + n
             offset[items] = np.cumsum([0, *(sizes[i] for i in items[:-1])])
-        return rows.drop(columns="pack_group").assign(sequence_id=sequence, offset=offset)
+        return rows.drop_columns("pack_group").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema)
     return (cut.withColumn("pack_group", F.pmod(F.xxhash64(*cut.columns), F.lit(groups)))
-            .groupBy("pack_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long"))
+            .groupBy("pack_group").applyInArrow(pack, f"{schema}, sequence_id long, offset long"))
 
 
 def packed_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,

@@ -163,7 +163,7 @@ def scan_secrets(documents: DataFrame, extra: tuple[Rule, ...] = EXTRA_RULES) ->
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the base rules' matches and ``base_sha256`` is the
     digest of their joined spans; ``spans`` has those of ``extra`` too. A null or empty text has no
-    span. Repeated rows each get their row; a null doc_id stays null.
+    span. Repeated rows each get their row; a null doc_id stays null; an empty table gives an empty result.
     """
     rules = BASE_RULES + extra
     kinds = [r.kind for r in rules]

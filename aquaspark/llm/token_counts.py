@@ -1,10 +1,12 @@
 """Token counts of whole texts, huge ones in overlapping windows that are spliced together.
 
 A text longer than a window is encoded window by window, each overlapping the next, and every
-token's offset is kept. Two neighbours are joined where both begin a word inside their overlap:
-a space with a letter or digit after it always starts a new piece of the split pattern, so tokens
-on one side can't depend on the other side, and the sum equals the count of the whole text.
-Neighbours without such a common boundary are encoded again with a wider overlap.
+token's offset is kept. Two neighbours are joined at a boundary inside their overlap that both have
+and that no token could cross: a space with a letter or digit after it always starts a new piece of
+the split pattern, and some bytes beyond ASCII never meet inside a token. So tokens on one side can't depend
+on the other side, and the sum equals the count of the whole text. Neighbours without such a common
+boundary are encoded again with a wider overlap, and at last as one window of twice the size, so the
+time stays in proportion to the text.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ def count_tokens(tool, text: str, window: int = WINDOW_CHARS, overlap: int = OVE
         return len(tool.encode(text))
 
     def opened(start: int, end: int, byte: int):
-        """The window's number of tokens, its word-opening tokens and their offsets in the text."""
+        """The window's number of tokens, those before which it can be cut and their offsets in the text."""
         ids = tool.encode(text[start:end])
-        at = np.flatnonzero(tool.opens_word(ids))
+        at = np.flatnonzero(tool.stands_alone(ids))
         return len(ids), at, byte + tool.offsets(ids)[at]
 
     total, start, byte, end = 0, 0, 0, window
@@ -52,7 +54,8 @@ def count_tokens(tool, text: str, window: int = WINDOW_CHARS, overlap: int = OVE
             cut = common[0]
             total += int(tokens[np.searchsorted(offsets, cut)]) - first
             first = int(next_tokens[np.searchsorted(next_offsets, cut)])
-        # else the wider window begins where this one does and replaces it
+        else:  # the wider window begins where this one does and replaces it
+            window *= 2
         start, byte, end = next_start, next_byte, next_end
         size, tokens, offsets = next_size, next_tokens, next_offsets
     return total + size - first
@@ -63,7 +66,8 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT,
     """(doc_id, n_bytes, n_tokens, over_limit) for every row of ``documents(doc_id, text)``.
 
     A null text counts as an empty one (0 bytes, 0 tokens). Repeated rows each get their row; a
-    null doc_id stays null. ``over_limit`` is true above ``limit`` tokens.
+    null doc_id stays null. ``over_limit`` is true above ``limit`` tokens. An empty table gives an
+    empty result.
     """
     def count(batches):
         tool = encoder(tokenizer)

@@ -51,17 +51,23 @@ class ByteLevelEncoder:
 
     splices = True
 
-    def __init__(self, vocabulary: dict[str, int], specials: dict[str, int]):
+    def __init__(self, vocabulary: dict[str, int], specials: dict[str, int], path: str):
         import tiktoken
 
+        self._path, self._library = path, None
         byte = _byte_of_symbol()
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in specials}
         self._model = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
         self._bytes = np.zeros(max([*ranks.values(), *specials.values()]) + 1, np.int64)
         self._opens = np.zeros(len(self._bytes), bool)
+        self._first, self._last = np.zeros(len(self._bytes), np.uint8), np.zeros(len(self._bytes), np.uint8)
+        self._joined = np.zeros((256, 256), bool)  # pairs of bytes that some token holds side by side
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in specials.items())]:
             self._bytes[i] = len(token)
             self._opens[i] = token[:1] == b" " and token[1:2].isalnum()
+            self._first[i], self._last[i] = token[0], token[-1]
+            data = np.frombuffer(token, np.uint8)
+            self._joined[data[:-1], data[1:]] = True
 
     @classmethod
     def of_file(cls, path: str) -> ByteLevelEncoder | None:
@@ -77,18 +83,27 @@ class ByteLevelEncoder:
             return None
         joined = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
         order = [model["vocab"][token] for token in joined]
-        return cls(model["vocab"], {t["content"]: t["id"] for t in added}) if order == sorted(set(order)) else None
+        return cls(model["vocab"], {t["content"]: t["id"] for t in added}, path) if order == sorted(set(order)) else None
 
     def encode(self, text: str) -> np.ndarray:
-        return self._model.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self._model.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the compiled split pattern gives up on about a million white-space characters in a row
+            self._library = self._library or LibraryEncoder(self._path)
+            return self._library.encode(text)
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """Byte at which each token begins, and the end."""
         return np.append(0, np.cumsum(self._bytes[ids]))
 
-    def opens_word(self, ids: np.ndarray) -> np.ndarray:
-        """Which tokens begin with a space and a letter or digit: the text splits before them whatever precedes."""
-        return self._opens[ids]
+    def stands_alone(self, ids: np.ndarray) -> np.ndarray:
+        """Before which tokens the text can be cut without changing any token.
+
+        Those that begin with a space and a letter or digit, as the text splits there whatever precedes;
+        and, between characters beyond ASCII, those before which two bytes meet that no token joins.
+        """
+        first, last = self._first[ids], np.append(np.uint8(0), self._last[ids])[:-1]
+        return self._opens[ids] | ((first >= 0xC0) & (last >= 0x80) & ~self._joined[last, first])
 
 
 @lru_cache(maxsize=4)

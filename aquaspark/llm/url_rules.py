@@ -43,7 +43,7 @@ def _words(text: Column) -> Column:
 
 def address_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of an address; both empty without ``://``."""
-    rest = F.when(F.locate("://", url) > 0, F.expr("substring({u}, locate('://', {u}) + 3)".replace("{u}", "url")))
+    rest = F.when(F.locate("://", url) > 0, F.substr(url, F.locate("://", url) + 3))
     host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), string.ascii_uppercase, string.ascii_lowercase)
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, site_rules=SITE_RULES, block_patterns=BLOCK_PAT
 
     The longest fitting site rule decides and is named in ``rule``. Where none fits, ``rule`` is null
     and the page is blocked if a pattern matches (then named in ``pattern``), else allowed. A null
-    url, or one without ``://``, has empty host and path and is allowed. Repeated rows each get theirs.
+    url, or one without ``://``, has empty host and path and is allowed. Repeated rows each get theirs; an empty table gives an empty result.
     """
     rules = [(w, name, r"^([^/]*[.])?" + re.escape(name), tuple(re.findall(r"[a-z0-9]+", name.lower()))) for w, name in site_rules]
     rules += [("pattern", pattern, pattern, words) for words, pattern in block_patterns]
