@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquaspark.models import forest
+from aquaspark.models.moments import standardized
 from aquaspark.operators.reports import regression_metrics, top_n
 from aquaspark.plans import diagnostics, modelling
-from aquaspark.plans.learners import LEARNERS, Fit, filled_inputs, fit_predict, learner_table, split_groups, training_frame
-from aquaspark.session import checkpoint, run_folder, written
+from aquaspark.plans.learners import filled_inputs, split_groups, training_frame
+from aquaspark.plans.linear_fits import LEARNERS, filled, fitted, predicted, removal_shares
+from aquaspark.session import run_folder, written
 
 # Groups of inputs in the order in which the ablation adds them.
 INPUT_GROUPS = {
@@ -47,8 +49,22 @@ INPUT_GROUPS = {
 }
 SELECTABLE = {group: cols for group, cols in INPUT_GROUPS.items() if group != "target_lags"}
 ALL_INPUTS = tuple(c for cols in SELECTABLE.values() for c in cols)
-FOLDS = range(1, 6)
-STACKED = ("random_forest", "boosted_depth6_l2", "mlp")
+EVERY_COLUMN = (*ALL_INPUTS, *INPUT_GROUPS["target_lags"])
+STACKED = ("least_squares", "ridge_100", "components_99")
+
+
+def prepared(frame: DataFrame) -> DataFrame:
+    """Rows for the linear learners: gaps filled, inputs on one scale, and ``part`` (0 for test rows, else the fold or 1)."""
+    part = F.coalesce("fold", F.lit(1)) if "fold" in frame.columns else F.lit(1)
+    rows = standardized(filled(frame, EVERY_COLUMN), EVERY_COLUMN)
+    return written(rows.withColumn("part", F.when(F.col("split") == "train", part).otherwise(0)), "prepared-rows")
+
+
+def held_out_errors(rows: DataFrame, fits: dict[str, tuple[str, ...]]) -> DataFrame:
+    """RMSE, MAE and R^2 per zone, fit and learner on the test rows."""
+    models = written(fitted(rows, EVERY_COLUMN, fits), "models")
+    scored = predicted(rows.where("part = 0"), EVERY_COLUMN, models).select("zone", "demand", F.explode("fits").alias("f")).select("zone", "demand", "f.*")
+    return regression_metrics(scored, ["zone", "fit", "learner"], "demand", "prediction")
 
 
 def ablation_metrics(frame: DataFrame) -> DataFrame:
@@ -56,11 +72,10 @@ def ablation_metrics(frame: DataFrame) -> DataFrame:
     fits, inputs = {}, []
     for group, cols in INPUT_GROUPS.items():
         inputs += cols
-        fits[group] = Fit(LEARNERS, tuple(inputs))
-    scored = fit_predict(frame, fits, learner_table()).where(F.col("split") == "test")
-    metrics = regression_metrics(scored.withColumnRenamed("fit", "input_group"), ["zone", "input_group", "learner"], "demand", "prediction")
+        fits[group] = tuple(inputs)
+    metrics = held_out_errors(prepared(frame), fits).withColumnRenamed("fit", "input_group")
     groups = F.array(*[F.lit(g) for g in fits])
-    sizes = F.array(*[F.lit(len(fit.inputs)) for fit in fits.values()])
+    sizes = F.array(*[F.lit(len(inputs)) for inputs in fits.values()])
     step = F.array_position(groups, F.col("input_group")).cast("int")
     return metrics.select("zone", step.alias("step"), "input_group", F.element_at(sizes, step).alias("n_inputs"), "learner", "rmse", "mae", "r2")
 
@@ -127,8 +142,7 @@ def ablation_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark(frame: DataFrame, selected: DataFrame) -> DataFrame:
     """Test errors of the seven learners per zone on the zone's selected inputs."""
-    scored = fit_predict(frame.join(selected, "zone"), {name: Fit((name,)) for name in LEARNERS}, learner_table())
-    return regression_metrics(scored.where(F.col("split") == "test"), ["zone", "learner"], "demand", "prediction").drop("n", "mse")
+    return held_out_errors(prepared(frame.join(selected, "zone")), {"selected": ALL_INPUTS}).drop("fit", "n", "mse")
 
 
 def algorithm_benchmark(spark: SparkSession, root: str) -> DataFrame:
@@ -199,34 +213,35 @@ def with_folds(frame: DataFrame) -> DataFrame:
     return frame.join(folds, ["zone", "date"], "left")
 
 
-def cross_predictions(frame: DataFrame, names: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
+def cross_predictions(rows: DataFrame, names: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     """One column of predictions per learner: for training rows by the model that didn't see them, for test rows the models' mean."""
-    fits = {f"{name}-{fold}": Fit((name,), ALL_INPUTS + extra, fold) for name in names for fold in FOLDS}
-    scored = fit_predict(frame, fits, learner_table())
-    return scored.groupBy("zone", "date", "split", "demand").pivot("learner", list(names)).agg(F.avg("prediction"))
+    columns = EVERY_COLUMN + extra
+    models = written(fitted(rows, columns, {"all": ALL_INPUTS + extra}, names, crossed=True), "fold-models")
+    of_learner = F.map_from_entries(F.transform("fits", lambda f: F.struct(f["learner"], f["prediction"])))
+    return predicted(rows, columns, models).select("zone", "date", "split", "demand", *[of_learner[name].alias(name) for name in names])
 
 
-def first_layer(frame: DataFrame) -> DataFrame:
-    return cross_predictions(frame, LEARNERS)
+def first_layer(rows: DataFrame) -> DataFrame:
+    return cross_predictions(rows, tuple(LEARNERS))
 
 
-def second_layer(frame: DataFrame, first: DataFrame) -> DataFrame:
+def second_layer(rows: DataFrame, first: DataFrame) -> DataFrame:
     """Three learners on the inputs and the first layer's seven predictions, over the same folds."""
-    rows = frame.join(first.select("zone", "date", *LEARNERS), ["zone", "date"])
+    rows = rows.join(first.select("zone", "date", *LEARNERS), ["zone", "date"])
     if "selected" in rows.columns:
         rows = rows.withColumn("selected", F.concat("selected", F.array(*[F.lit(name) for name in LEARNERS])))
-    return cross_predictions(rows, STACKED, LEARNERS)
+    return cross_predictions(rows, STACKED, tuple(LEARNERS))
 
 
 def out_of_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of seven learners for every zone day, none by a model trained on that day."""
-    return first_layer(with_folds(training_frame(spark, root)))
+    return first_layer(prepared(with_folds(training_frame(spark, root))))
 
 
 def stack_layer(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the stacked learners for every zone day, none by a model trained on that day."""
-    frame = checkpoint(with_folds(training_frame(spark, root)))
-    return second_layer(frame, written(first_layer(frame), "first-layer"))
+    rows = prepared(with_folds(training_frame(spark, root)))
+    return second_layer(rows, written(first_layer(rows), "first-layer"))
 
 
 def blend_weights(predictions: DataFrame, names: tuple[str, ...] = STACKED) -> DataFrame:
@@ -286,8 +301,8 @@ def experiments_run(spark: SparkSession, root: str) -> DataFrame:
     votes = saved(with_votes(ablation_metrics(frame)), "ablation")
     selected = saved(selected_inputs(step_votes(votes), frame), "selected_inputs")
     scores = saved(benchmark(frame, selected), "benchmark")
-    importance = saved(forest_importance(frame, selected), "importance")
-    rows = saved(with_folds(frame.join(selected, "zone")), "ensemble_rows")
+    rows = saved(prepared(with_folds(frame.join(selected, "zone"))), "ensemble_rows")
+    importance = saved(removal_shares(rows, EVERY_COLUMN), "importance")
     first = saved(first_layer(rows), "first_layer")
     ensemble = saved(blended(saved(second_layer(rows, first), "second_layer")), "ensemble_predictions")
     reports = {"ablation": votes, "selected_inputs": selected, "benchmark": scores, "importance": importance,

@@ -61,16 +61,21 @@ def test_votes_need_both_errors_to_fall_and_more_than_half(spark):
     assert chosen == {"a": ["season", "aquifer", "wvrain", "kerburnrain"], "b": list(experiments.ALL_INPUTS)}
 
 
-def test_ablation_votes_with_full_forests(monkeypatch):
-    used = {}
-
-    def fit_predict(frame, fits, learners):
-        used.update(learners)
-        raise StopIteration  # the learners are known, no fit is needed
-    monkeypatch.setattr(experiments, "fit_predict", fit_predict)
-    with pytest.raises(StopIteration):
-        experiments.ablation_metrics(None)
-    assert [used[name][0].keywords["trees"] for name in ("random_forest", "extra_trees")] == [100, 100]
+def test_each_step_is_refitted_on_its_inputs(spark, monkeypatch):
+    monkeypatch.setattr(experiments, "INPUT_GROUPS", {"season": ["season"], "rain": ["aquifer", "tmax"]})
+    rng, start = np.random.default_rng(4), dt.date(2020, 1, 1)
+    x = rng.normal(size=(200, 3))
+    y = 5 + x @ [1.0, 2.0, 0.5] + rng.normal(size=200)
+    test = np.arange(200) % 3 == 0
+    columns = {c: 0.0 for c in experiments.EVERY_COLUMN}
+    rows = [{"zone": "a", "date": start + dt.timedelta(i), "split": "test" if test[i] else "train", "demand": float(y[i]),
+             **columns, "season": float(x[i, 0]), "aquifer": float(x[i, 1]), "tmax": float(x[i, 2])} for i in range(200)]
+    found = {r.step: r for r in experiments.ablation_metrics(spark.createDataFrame(rows)).where("learner = 'least_squares'").collect()}
+    for step, width in ((1, 1), (2, 3)):
+        a = np.column_stack([np.ones(200), x[:, :width]])
+        error = y[test] - a[test] @ np.linalg.lstsq(a[~test], y[~test], rcond=None)[0]
+        assert found[step].n_inputs == width
+        assert np.isclose(found[step].rmse, np.sqrt((error**2).mean())) and np.isclose(found[step].mae, np.abs(error).mean())
 
 
 def test_summary_takes_the_best_learner_and_its_gain(spark):
@@ -92,6 +97,6 @@ def test_no_day_is_predicted_by_a_model_that_saw_it(spark):
 def test_blend_adds_a_model_only_if_the_error_falls(spark):
     rows = [("two", "train", 0.0, 1.0, -1.0, 9.0), ("two", "train", 0.0, 1.0, -1.0, -9.0), ("two", "test", 0.0, 9.0, 9.0, 0.0),
             ("one", "train", 0.0, 0.0, 1.0, 1.0)]
-    frame = spark.createDataFrame(rows, "zone string, split string, demand double, random_forest double, boosted_depth6_l2 double, mlp double")
+    frame = spark.createDataFrame(rows, "zone string, split string, demand double, least_squares double, ridge_100 double, components_99 double")
     weights = {r[0]: tuple(r)[1:] for r in experiments.blend_weights(frame).collect()}
     assert weights == {"two": (0.5, 0.5, 0.0), "one": (1.0, 0.0, 0.0)}
