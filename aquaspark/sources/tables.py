@@ -8,8 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def read_daily_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Headered CSV with an explicit schema (daily weather, demand, restrictions)."""
-    return spark.read.schema(schema).option("header", True).csv(path)
