@@ -88,11 +88,16 @@ def _pacf_udf(g: pd.Series, n: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def pacf_rows(acov: DataFrame, keys: Sequence[str], nlags: int) -> DataFrame:
-    """(keys, lag, pacf) for lags 1..nlags of series longer than nlags (Yule-Walker, adjusted autocovariances)."""
-    trimmed = acov.where(F.col("n") > nlags).select(*keys, "n", F.slice("g", 1, nlags + 1).alias("g"))
+def pacf_rows(acov: DataFrame, keys: Sequence[str], nlags: int, short_series: bool = False) -> DataFrame:
+    """(keys, lag, pacf) for lags 1..nlags of series longer than nlags (Yule-Walker, adjusted autocovariances).
+
+    With ``short_series``, each series gets lags up to half its length, and at most nlags.
+    """
+    lags = F.least(F.lit(nlags), F.floor(F.col("n") / 2)).cast("int") if short_series else F.lit(nlags)
+    trimmed = acov.withColumn("_lags", lags).where((F.col("n") > F.col("_lags")) & (F.col("_lags") > 0)).select(
+        *keys, "n", "_lags", F.slice("g", F.lit(1), F.col("_lags") + 1).alias("g"))
     with_p = trimmed.withColumn("_pacf", _pacf_udf("g", "n"))
-    exploded = with_p.select(*keys, F.posexplode(F.coalesce("_pacf", F.array_repeat(F.lit(None).cast("double"), nlags))).alias("_i", "pacf"))
+    exploded = with_p.select(*keys, F.posexplode(F.coalesce("_pacf", F.array_repeat(F.lit(None).cast("double"), F.col("_lags")))).alias("_i", "pacf"))
     return exploded.select(*keys, (F.col("_i") + 1).cast("int").alias("lag"), "pacf")
 
 

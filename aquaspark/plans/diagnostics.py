@@ -125,13 +125,13 @@ def stationarity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lag_recommendations(spark: SparkSession, root: str, nlags: int = 20, report: int = 7) -> DataFrame:
-    """Significant PACF lags 1-10 (first 7) and recommended lags (|pacf| > 0.05, lag <= 3) per variable."""
+    """Significant PACF lags 1-10 (first 7) and recommended lags (|pacf| > 0.05, lag <= 3) per variable; short series are tested up to half their length."""
     keys = ["series", "variable", "transform"]
     s = all_series(spark, root)
     verdict = stationarity_report(spark, root).where(F.col("transform") == "orig").select("series", "variable", F.col("stationary"))
     acov = D.autocovariances(s, keys, "x", nlags)
-    pacf = D.pacf_rows(acov, keys, nlags).join(acov.select(*keys, "n"), keys)
-    chosen = pacf.join(verdict, ["series", "variable"]).where(
+    pacf = D.pacf_rows(acov, keys, nlags, short_series=True).join(acov.select(*keys, "n"), keys)
+    chosen = pacf.join(verdict, ["series", "variable"], "left").where(
         F.when(F.col("stationary"), F.col("transform") == "orig").otherwise(F.col("transform") == "diff"))
     band = F.lit(1.96) / F.sqrt(F.col("n"))
     sig = chosen.where(F.col("lag").between(1, 10) & (F.abs("pacf") > band))

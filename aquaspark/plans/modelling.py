@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aquaspark.models import isolation, linear
 from aquaspark.operators import features as feat
 from aquaspark.operators.encode import impute_with_indicator
+from aquaspark.operators.reports import regression_metrics
 from aquaspark.plans import features, ingest, scenario_jobs
 from aquaspark.plans.common import (BASELINE_LONG_CTE, DEMAND_LONG_CTE, RESTRICTIONS_CTE, TARGET_JOIN_CTE, WEATHER_DAILY_CTE,
                                     ZONES_CTE, with_ctes)
@@ -232,8 +233,15 @@ def fold_models(rows: DataFrame, keys: list[str], terms: list[str], y: str = "de
         .withColumn("features", F.array(*[F.lit(t) for t in terms]))
 
 
+def with_metrics(models: DataFrame, rows: DataFrame, terms: list[str]) -> DataFrame:
+    """``models`` with RMSE, MAE and R^2 of each on the fold of ``rows`` that it was not trained on."""
+    scored = rows.join(models.select("zone", "fold", "intercept", "coef"), ["zone", "fold"]).withColumn("prediction", linear.linear_prediction(terms))
+    errors = regression_metrics(scored.where(F.col("prediction").isNotNull()), ["zone", "fold"], "demand", "prediction")
+    return models.join(errors.select("zone", "fold", "rmse", "mae", "r2"), ["zone", "fold"], "left")
+
+
 def save_models(models: DataFrame, path: str) -> None:
-    """Write the model table (keys, fold, weight, feature order, intercept, coefficients) as Parquet."""
+    """Write the model table (keys, fold, weight, feature order, intercept, coefficients, metrics) as Parquet."""
     models.write.mode("overwrite").partitionBy("zone").parquet(path)
 
 
@@ -262,17 +270,15 @@ def ensemble_prediction(models: DataFrame, rows: DataFrame, terms: list[str]) ->
 def save_load_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit fold models per zone, persist them, reload them and score the test rows with both.
 
-    The fitted model table is cached (it is one small row per zone and fold) so the in-memory
-    predictions use exactly the numbers that were written.
-
+    The saved table also tells how well each model does on the days that it never saw.
     Returns (zone, date, prediction, reloaded_prediction, identical) for every test row with
     complete inputs; ``identical`` is true when the reloaded models give the same number.
     """
     terms = SCENARIO_MODEL_TERMS
     panel = _history_panel(spark, root)
     folds = assign_folds(spark, root).select("zone", "date", "fold")
-    models = fold_models(panel.join(folds, ["zone", "date"]), ["zone"], terms).cache()
-    models.count()
+    rows = panel.join(folds, ["zone", "date"])
+    models = with_metrics(written(fold_models(rows, ["zone"], terms), "fitted-models"), rows, terms)
     path = run_folder(spark, "zone-fold-models")
     save_models(models, path)
     reloaded = load_models(spark, path)

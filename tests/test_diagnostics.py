@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 
+from aquaspark.operators import diagnostics as D
 from aquaspark.plans import diagnostics, ingest
 
 
@@ -67,3 +69,16 @@ def test_kpss_matches_definition(spark, tables, series):
         assert r.lags == lags
         assert abs(r.stat - stat) <= 1e-6 * max(1.0, stat)
         assert abs(r.p_value - pv) <= 1e-9
+
+
+def test_short_series_get_their_lags(spark, monkeypatch):
+    start, draw = dt.date(2020, 1, 1), np.random.default_rng(1)
+    values = np.cumsum(draw.normal(size=15))
+    rows = [("s", "v", "orig", start + dt.timedelta(i), float(v)) for i, v in enumerate(values)]
+    rows += [("s", "v", "diff", start + dt.timedelta(i + 1), float(v)) for i, v in enumerate(np.diff(values))]
+    frame = spark.createDataFrame(rows, "series string, variable string, transform string, date date, x double")
+    monkeypatch.setattr(diagnostics, "all_series", lambda *_: frame)
+    found = diagnostics.lag_recommendations(spark, "").collect()
+    assert [(r.series, r.variable) for r in found] == [("s", "v")]
+    pacf = D.pacf_rows(D.autocovariances(frame, ["transform"], "x", 20), ["transform"], 20, short_series=True).groupBy("transform").count()
+    assert {r["transform"]: r["count"] for r in pacf.collect()} == {"orig": 7, "diff": 7}

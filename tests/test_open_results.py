@@ -118,3 +118,10 @@ def test_prediction_power_bounds_and_brute_force(spark, tables):
 def test_saved_models_predict_identically(spark, tables):
     out = modelling.save_load_models(spark, tables).toPandas()
     assert len(out) > 0 and out["identical"].all()
+
+
+def test_saved_models_hold_their_errors_on_the_unseen_fold(spark):
+    rows = spark.createDataFrame([("a", 1, 1.0, 3.0), ("a", 1, 2.0, 7.0), ("a", 2, 5.0, 9.0), ("a", 2, None, 9.0)], "zone string, fold int, x double, demand double")
+    models = spark.createDataFrame([("a", 1, 1.0, [2.0]), ("a", 2, 0.0, [2.0]), ("a", 3, 0.0, [2.0])], "zone string, fold int, intercept double, coef array<double>")
+    found = {r.fold: (r.rmse, r.mae, r.r2) for r in modelling.with_metrics(models, rows, ["x"]).collect()}
+    assert np.allclose(found[1], (2**0.5, 1.0, 0.5)) and found[2] == (1.0, 1.0, None) and found[3] == (None, None, None)
