@@ -78,6 +78,11 @@ class Spectrum:
         self.values = np.maximum(values, 0)
         self.known = self.values > 1e-9 * max(self.values.max(initial=0), 1e-300)
 
+    @property
+    def determined(self) -> bool:
+        """Whether the rows fix every input's weight."""
+        return bool(self.known.all() and np.isfinite(self.spread).all())
+
     def _weights(self, per_direction: np.ndarray) -> np.ndarray:
         slopes = self.directions @ (per_direction * (self.directions.T @ self.shared)) / self.spread
         out = np.zeros(self.size)
