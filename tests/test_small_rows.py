@@ -28,3 +28,10 @@ def test_blank_and_long_numbered_lines(spark):
 def test_memorial_day_of_2022(spark):
     days = spark.sql("select explode(array(date'2022-09-26', date'2021-09-26')) as d")
     assert [r[0] for r in days.select(is_holiday(F.col("d"))).collect()] == [1, 0]
+
+
+def test_lines_are_split_once(spark, capsys):
+    """The checks of a line share one split of its text; a split per check made parsing take most of the time."""
+    lines = spark.createDataFrame([("a.csv", 51, "1,1,2040", None)], "source_file string, line_no bigint, line string, received_at timestamp")
+    classify_data_lines(lines).where("reason is null").select("replicate", "date").explain()
+    assert capsys.readouterr().out.count("split(") == 1
