@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aquaspark.functions.calendar import is_holiday
 from aquaspark.operators.diagnostics import autocovariances
+from aquaspark.sources import scenarios
 from aquaspark.sources.scenarios import N_FIELDS, classify_data_lines
 
 
@@ -35,3 +36,9 @@ def test_lines_are_split_once(spark, capsys):
     lines = spark.createDataFrame([("a.csv", 51, "1,1,2040", None)], "source_file string, line_no bigint, line string, received_at timestamp")
     classify_data_lines(lines).where("reason is null").select("replicate", "date").explain()
     assert capsys.readouterr().out.count("split(") == 1
+
+
+def test_series_are_dealt_over_more_tasks_as_lines_grow(spark, tables, monkeypatch):
+    monkeypatch.setattr(scenarios, "LINES_PER_TASK", 100)
+    lines = spark.read.parquet(f"{tables}/scenario_lines.parquet")
+    assert scenarios.parsed_days(lines).rdd.getNumPartitions() == max(8, -(-lines.count() // 100))
