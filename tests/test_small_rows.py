@@ -42,3 +42,13 @@ def test_series_are_dealt_over_more_tasks_as_lines_grow(spark, tables, monkeypat
     monkeypatch.setattr(scenarios, "LINES_PER_TASK", 100)
     lines = spark.read.parquet(f"{tables}/scenario_lines.parquet")
     assert scenarios.parsed_days(lines).rdd.getNumPartitions() == max(8, -(-lines.count() // 100))
+
+
+def test_keys_of_days_need_no_full_split(spark, tables, capsys):
+    lines = spark.read.parquet(f"{tables}/scenario_lines.parquet")
+    keys, days = scenarios.scenario_days(lines, values=False), scenarios.scenario_days(lines).select("scenario", "replicate", "date")
+    assert keys.count() == days.count() > 0 and keys.exceptAll(days).count() == 0
+    capsys.readouterr()
+    keys.explain()
+    plan = capsys.readouterr().out
+    assert "split(" in plan and ",, -1)" not in plan
