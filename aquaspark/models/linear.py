@@ -84,7 +84,7 @@ def fit_ols(df: DataFrame, keys: Sequence[str], features: Sequence[str], y: str,
 
 
 def linear_prediction(features: Sequence[str], coef: str = "coef", intercept: str = "intercept") -> Column:
-    terms = [F.element_at(F.col(coef), i + 1) * F.col(f) for i, f in enumerate(features)]
+    terms = [F.get(F.col(coef), F.lit(i)) * F.col(f) for i, f in enumerate(features)]
     expr = F.col(intercept)
     for t in terms:
         expr = expr + t

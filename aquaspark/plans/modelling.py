@@ -15,6 +15,7 @@ from aquaspark.plans import features, ingest, scenario_jobs
 from aquaspark.plans.common import (BASELINE_LONG_CTE, DEMAND_LONG_CTE, RESTRICTIONS_CTE, TARGET_JOIN_CTE, WEATHER_DAILY_CTE,
                                     ZONES_CTE, with_ctes)
 from aquaspark.session import run_folder, written
+from aquaspark.sources.scenarios import computed
 
 HISTORY_START = dt.date(2006, 1, 1)
 TRAINING_END = dt.date(2024, 8, 31)
@@ -179,8 +180,8 @@ def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
     complete = scenario_jobs.pair_states(spark, root, scored_only=True).where("complete")
     done = written(complete.groupBy("scenario").agg(F.collect_set("zone").alias("done_zones")), "done-zones")
     rows = scenario_jobs.scenario_feature_frame(spark, root, numbered=False, models=model, done=done)
-    prediction = linear.linear_prediction(SCENARIO_MODEL_TERMS, "model.coef", "model.intercept")
-    return rows.select("scenario", "replicate", "zone", "date", prediction.alias("prediction"))
+    rows = rows.select("scenario", "replicate", "zone", "date", *SCENARIO_MODEL_TERMS, "model.*")
+    return computed(rows, "prediction", linear.linear_prediction(SCENARIO_MODEL_TERMS)).select("scenario", "replicate", "zone", "date", "prediction")
 
 
 def _history_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from aquaspark.functions.calendar import is_holiday
+from aquaspark.functions.calendar import is_holiday, with_holidays
 from aquaspark.operators.diagnostics import autocovariances
+from aquaspark.plans.scenario_jobs import scenario_feature_frame
 from aquaspark.sources import scenarios
 from aquaspark.sources.scenarios import N_FIELDS, classify_data_lines
 
@@ -31,6 +32,20 @@ def test_memorial_day_of_2022(spark):
     assert [r[0] for r in days.select(is_holiday(F.col("d"))).collect()] == [1, 0]
 
 
+def test_holidays_of_days_follow_the_rules(spark):
+    days = spark.sql("select explode(sequence(date'2010-01-01', date'2030-12-31')) as date union all select null")
+    found = with_holidays(days).select("is_holiday", is_holiday("date").alias("rule"))
+    assert found.count() == days.count() and found.where("not (is_holiday <=> rule)").count() == 0
+
+
+def test_scenario_features_are_compiled(spark, tables, capsys):
+    """Spark interprets lambdas for every row, which took most of the time of scenario scoring."""
+    frame = scenario_feature_frame(spark, tables, numbered=False)
+    capsys.readouterr()
+    frame.explain()
+    assert "lambda" not in capsys.readouterr().out
+
+
 def test_lines_are_split_once(spark, capsys):
     """The checks of a line share one split of its text; a split per check made parsing take most of the time."""
     lines = spark.createDataFrame([("a.csv", 51, "1,1,2040", None)], "source_file string, line_no bigint, line string, received_at timestamp")
