@@ -21,7 +21,7 @@ def load_files(spark: SparkSession, weather_files: str, scenario_files: str, sch
     out = run_folder(spark, "deliveries")
     days = files.read_daily_csv(spark, weather_files, schema)
     lines = files.read_scenario_lines(spark, scenario_files)
-    data = scenarios.classify_data_lines(lines)
+    data = scenarios.classify_data_lines(lines, values=False)
     # extracts carry every line under its file's name
     typed = weather.parse_extract_rows(days.where("reason is null").withColumnRenamed("file", "extract_file").drop("line", "reason"))
     typed.write.parquet(os.path.join(out, "weather"))
