@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aquaspark.session import run_folder
+from aquaspark.session import run_folder, written
 from aquaspark.sources import files, scenarios, weather
 
 
@@ -26,14 +26,15 @@ def load_files(spark: SparkSession, weather_files: str, scenario_files: str, sch
     typed = weather.parse_extract_rows(days.where("reason is null").withColumnRenamed("file", "extract_file").drop("line", "reason"))
     typed.write.parquet(os.path.join(out, "weather"))
     scenarios.scenario_days(lines).write.parquet(os.path.join(out, "scenario_days"))
-    rejects = [days.select(F.lit("weather").alias("kind"), "file", F.coalesce("line", "date_text").alias("line"), "reason"),
-               data.select(F.lit("scenario").alias("kind"), F.col("source_file").alias("file"), "line", "reason")]
-    rejects[0].unionByName(rejects[1]).where("reason is not null").write.parquet(os.path.join(out, "rejects"))
-
-    read = [days.select(F.lit("weather").alias("kind"), "file", "reason", files.parse_mixed_date("date_text").alias("date")),
-            data.select(F.lit("scenario").alias("kind"), F.col("source_file").alias("file"), "reason", "date")]
+    # every line is checked once: what became of it is kept, with its text only where it was rejected
     loaded = F.col("reason").isNull()
-    counts = read[0].unionByName(read[1]).groupBy("kind", "file").agg(
+    checked = written(
+        days.select(F.lit("weather").alias("kind"), "file", F.when(~loaded, F.coalesce("line", "date_text")).alias("line"), "reason",
+                    files.parse_mixed_date("date_text").alias("date")).unionByName(
+            data.select(F.lit("scenario").alias("kind"), F.col("source_file").alias("file"), F.when(~loaded, F.col("line")).alias("line"),
+                        "reason", "date")), "checked-lines")
+    checked.where(~loaded).drop("date").write.parquet(os.path.join(out, "rejects"))
+    counts = checked.groupBy("kind", "file").agg(
         F.count("*").alias("n_lines"), F.count_if(loaded).alias("n_loaded"), F.count_if(~loaded).alias("n_rejected"),
         F.min(F.when(loaded, F.col("date"))).alias("first_date"), F.max(F.when(loaded, F.col("date"))).alias("last_date"))
     every = files.delivered(spark, weather_files).withColumn("kind", F.lit("weather")).unionByName(
